@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 HOURLY_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 DAILY_TIME_FORMAT = "yyyy-MM-dd"
 
+# The exact text shape of each supported wall-clock format.
+_FORMAT_PATTERNS = {
+    HOURLY_TIME_FORMAT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$",
+    DAILY_TIME_FORMAT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+
 
 def zip_series(block: str, fields: Sequence[str]) -> Column:
     """Align the parallel arrays of ``block`` by position into one array of structs.
@@ -45,14 +51,17 @@ def unnest_series(
 def parse_wall_clock(c: Column | str, fmt: str, strict: bool = True) -> Column:
     """Parse local wall-clock text to ``timestamp_ntz``; no zone shift is applied.
 
-    A time that a daylight-saving zone skips stays as written.  ``strict``
-    raises on malformed text (under ANSI mode); otherwise it gives null.
+    A time that a daylight-saving zone skips stays as written, whatever the
+    session zone (a pattern-based parse would move 02:00 to 03:00 there).
+    ``strict`` raises on text of another shape or an impossible date;
+    otherwise such text gives null.
     """
     c = F.col(c) if isinstance(c, str) else c
+    shaped = c.rlike(_FORMAT_PATTERNS[fmt])
     if strict:
-        return F.to_timestamp_ntz(c, F.lit(fmt))
-    # Lenient parsing accepts ISO text only; the cast never applies a zone.
-    return c.try_cast("timestamp_ntz")
+        return F.when(shaped, c.cast("timestamp_ntz")).when(c.isNotNull(), F.raise_error(
+            F.concat(F.lit(f"time text does not match {fmt}: "), c)))
+    return F.when(shaped, c.try_cast("timestamp_ntz"))
 
 
 def text_date(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.functions.rounding import rounded_difference, rounded_mean, scaled
+from revcast.functions.rounding import rounded_difference
 
 
 def load_manifest(bronze: DataFrame, n: int = 5) -> DataFrame:
@@ -26,8 +26,11 @@ def load_manifest(bronze: DataFrame, n: int = 5) -> DataFrame:
 
 def latest_observations(hourly: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most recent hours of the silver hourly table."""
+    # The trailing measure columns only make ties between repeated keys deterministic.
     return hourly.orderBy(
-        F.col("observation_timestamp").desc(), F.col("location").asc_nulls_first(), F.col("ingestion_timestamp").desc()
+        F.col("observation_timestamp").desc(), F.col("location").asc_nulls_first(), F.col("ingestion_timestamp").desc(),
+        *[F.col(c).asc_nulls_first() for c in ("temperature_fahrenheit", "humidity_percent", "precipitation_inches",
+                                               "is_valid_temperature")],
     ).select(
         "location", "observation_timestamp", "temperature_fahrenheit", "humidity_percent", "precipitation_inches",
         "is_valid_temperature",
@@ -39,7 +42,12 @@ def forecast_listing(daily: DataFrame) -> DataFrame:
     return daily.select(
         "location", "forecast_date", "max_temperature_fahrenheit", "min_temperature_fahrenheit",
         "total_precipitation_inches",
-    ).orderBy(F.col("forecast_date").asc(), F.col("location").asc_nulls_first())
+    ).orderBy(
+        F.col("forecast_date").asc(), F.col("location").asc_nulls_first(),
+        # The measures only make ties between repeated keys deterministic.
+        *[F.col(c).asc_nulls_first() for c in ("max_temperature_fahrenheit", "min_temperature_fahrenheit",
+                                               "total_precipitation_inches")],
+    )
 
 
 def hottest_days(gold: DataFrame, k: int = 3) -> DataFrame:
@@ -102,12 +110,11 @@ def hottest_location_per_day(gold: DataFrame) -> DataFrame:
     """
     named = gold.where(F.col("location").isNotNull())
     per_day = named.groupBy("observation_date").agg(
-        F.max("avg_temperature").alias("_best"), F.count(F.lit(1)).alias("locations_reporting")
+        F.max("avg_temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("locations_reporting")
+    )
+    return named.join(per_day, on=["observation_date", "avg_temperature"]).select(
+        "observation_date", "location", "avg_temperature", "locations_reporting"
     )
-    return named.join(
-        per_day,
-        (named["observation_date"] == per_day["observation_date"]) & (named["avg_temperature"] == per_day["_best"]),
-    ).select(named["observation_date"], "location", "avg_temperature", "locations_reporting")
 
 
 def daily_trend_neighbors(gold: DataFrame) -> DataFrame:
@@ -200,6 +207,3 @@ def daily_store_vs_gold(gold: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def mean_rounded(col: str, digits: int = 1):
-    """round(mean(col), digits) as an exact aggregate expression pair (sum, count)."""
-    return rounded_mean(F.sum(scaled(col)), F.count(scaled(col)), digits)

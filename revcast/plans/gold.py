@@ -205,3 +205,145 @@ WITH gold AS ({GOLD_DAILY_SQL})
 SELECT location, observation_date, avg_temperature, max_temperature, temperature_category, is_hot_day
 FROM gold ORDER BY max_temperature DESC, location ASC NULLS FIRST, observation_date ASC LIMIT 3
 """
+
+# Reference SQL (DuckDB) for the reports over the gold daily and weekly rows.
+LARGEST_SWINGS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL})
+SELECT location, observation_date, day_number, avg_temperature, temp_change_from_prev_day
+FROM gold WHERE temp_change_from_prev_day IS NOT NULL
+ORDER BY abs(temp_change_from_prev_day) DESC, location ASC NULLS FIRST, observation_date ASC LIMIT 3
+"""
+
+ALL_SWINGS_REPORT_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL})
+SELECT location, observation_date, temperature_range, temp_change_from_prev_day
+FROM gold WHERE temp_change_from_prev_day IS NOT NULL
+ORDER BY abs(temp_change_from_prev_day) DESC, location ASC NULLS FIRST, observation_date ASC
+"""
+
+RAINY_DAYS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL})
+SELECT location, observation_date, total_precipitation, avg_temperature, avg_humidity
+FROM gold WHERE is_rainy_day
+ORDER BY total_precipitation DESC, location ASC NULLS FIRST, observation_date ASC
+"""
+
+WEEKLY_REPORT_SQL = f"""
+WITH weekly AS ({GOLD_WEEKLY_SQL})
+SELECT location, year, week_start_date, weekly_avg_temperature, weekly_min_temperature, weekly_max_temperature,
+       weekly_total_precipitation
+FROM weekly ORDER BY week_start_date ASC, location ASC NULLS FIRST, year ASC
+"""
+
+HOTTEST_DAYS_PER_LOCATION_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY location ORDER BY max_temperature DESC, observation_date ASC)
+         AS INTEGER) AS rank FROM gold)
+SELECT location, rank, observation_date, max_temperature, avg_temperature, temperature_category
+FROM r WHERE rank <= 3
+"""
+
+HOTTEST_LOCATION_PER_DAY_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), named AS (SELECT * FROM gold WHERE location IS NOT NULL),
+d AS (SELECT observation_date, max(avg_temperature) AS best, count(*) AS locations_reporting
+      FROM named GROUP BY observation_date)
+SELECT n.observation_date, n.location, n.avg_temperature, d.locations_reporting
+FROM named n JOIN d ON n.observation_date = d.observation_date AND n.avg_temperature = d.best
+"""
+
+DAILY_TREND_NEIGHBORS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), n AS (
+  SELECT location, observation_date,
+         CAST(row_number() OVER (PARTITION BY location ORDER BY observation_date) AS INTEGER) AS day_number,
+         avg_temperature,
+         lag(avg_temperature) OVER (PARTITION BY location ORDER BY observation_date) AS prev_day_avg_temp,
+         lead(avg_temperature) OVER (PARTITION BY location ORDER BY observation_date) AS next_day_avg_temp
+  FROM gold)
+SELECT *, CAST(round(CAST(avg_temperature AS DECIMAL(18,4)) - CAST(prev_day_avg_temp AS DECIMAL(18,4)), 1) AS DOUBLE)
+          AS temp_change_from_prev_day
+FROM n
+"""
+
+HOT_DAY_STREAKS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), h AS (
+  SELECT location, observation_date,
+         observation_date - CAST(row_number() OVER (PARTITION BY location ORDER BY observation_date) AS INTEGER) AS run
+  FROM gold WHERE location IS NOT NULL AND is_hot_day)
+SELECT location, min(observation_date) AS streak_start, max(observation_date) AS streak_end,
+       CAST(count(*) AS INTEGER) AS days
+FROM h GROUP BY location, run
+"""
+
+WEATHER_ALERTS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL})
+SELECT location, observation_date,
+       CASE WHEN is_hot_day AND is_rainy_day THEN 'heat_and_rain' WHEN is_hot_day THEN 'heat' ELSE 'rain' END
+         AS alert_type,
+       max_temperature, total_precipitation
+FROM gold WHERE is_hot_day OR is_rainy_day
+"""
+
+TEMPERATURE_CATEGORY_DAYS_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), c AS (
+  SELECT location, temperature_category, count(*) AS days FROM gold GROUP BY location, temperature_category)
+SELECT location, temperature_category, days,
+       days / CAST(sum(days) OVER (PARTITION BY location) AS DOUBLE) AS share
+FROM c
+"""
+
+MONTHLY_ROLLUP_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL}), k AS (
+  SELECT *, CAST(year(observation_date) AS INTEGER) AS year, CAST(month(observation_date) AS INTEGER) AS month,
+         CAST(round(avg_temperature * 10000) AS BIGINT) AS t, CAST(round(total_precipitation * 10000) AS BIGINT) AS p
+  FROM gold), s AS (
+  SELECT location, year, month, CAST(sum(t) AS BIGINT) AS ts, count(t) AS tn,
+         min(min_temperature) AS monthly_min_temperature, max(max_temperature) AS monthly_max_temperature,
+         CAST(sum(p) AS BIGINT) AS ps, count(*) AS days,
+         count(*) FILTER (WHERE is_hot_day) AS hot_days, count(*) FILTER (WHERE is_rainy_day) AS rainy_days
+  FROM k GROUP BY location, year, month)
+SELECT location, year, month,
+       sign(ts) * ((2 * abs(ts) + 1000 * tn) // (2000 * tn)) / 10.0 AS monthly_avg_temperature,
+       monthly_min_temperature, monthly_max_temperature,
+       sign(ps) * ((2 * abs(ps) + 100) // 200) / 100.0 AS monthly_total_precipitation,
+       days, hot_days, rainy_days
+FROM s
+"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = f"""
+WITH weekly AS ({GOLD_WEEKLY_SQL}), l AS (
+  SELECT location, year, week_start_date, weekly_avg_temperature,
+         lag(weekly_avg_temperature) OVER (PARTITION BY location ORDER BY week_start_date, year) AS prev_weekly_avg
+  FROM weekly)
+SELECT *, CAST(round(CAST(weekly_avg_temperature AS DECIMAL(18,4)) - CAST(prev_weekly_avg AS DECIMAL(18,4)), 1)
+          AS DOUBLE) AS change_from_prev_week
+FROM l
+"""
+
+DAILY_STORE_VS_GOLD_SQL = f"""
+WITH gold AS ({GOLD_DAILY_SQL})
+SELECT g.location, g.observation_date, g.max_temperature AS gold_max, s.max_temperature_fahrenheit AS store_max,
+       CAST(round(CAST(g.max_temperature AS DECIMAL(18,4)) - CAST(s.max_temperature_fahrenheit AS DECIMAL(18,4)), 1)
+         AS DOUBLE) AS max_diff,
+       g.min_temperature AS gold_min, s.min_temperature_fahrenheit AS store_min,
+       CAST(round(CAST(g.min_temperature AS DECIMAL(18,4)) - CAST(s.min_temperature_fahrenheit AS DECIMAL(18,4)), 1)
+         AS DOUBLE) AS min_diff
+FROM gold g JOIN daily_store s
+  ON g.location = s.location AND CAST(g.observation_date AS TIMESTAMP) = s.forecast_date
+"""
+
+LATEST_OBSERVATIONS_SQL = """
+SELECT location, observation_timestamp, temperature_fahrenheit, humidity_percent, precipitation_inches,
+       is_valid_temperature
+FROM hourly_store
+ORDER BY observation_timestamp DESC, location ASC NULLS FIRST, ingestion_timestamp DESC,
+         temperature_fahrenheit ASC NULLS FIRST, humidity_percent ASC NULLS FIRST, precipitation_inches ASC NULLS FIRST,
+         is_valid_temperature ASC NULLS FIRST
+LIMIT 5
+"""
+
+FORECAST_LISTING_SQL = """
+SELECT location, forecast_date, max_temperature_fahrenheit, min_temperature_fahrenheit, total_precipitation_inches
+FROM daily_store
+ORDER BY forecast_date ASC, location ASC NULLS FIRST, max_temperature_fahrenheit ASC NULLS FIRST,
+         min_temperature_fahrenheit ASC NULLS FIRST, total_precipitation_inches ASC NULLS FIRST
+"""

@@ -166,3 +166,96 @@ def silver_daily_refresh(
     out_dir = out_dir or run_dir(spark, "silver_daily_refresh")
     table = refresh_daily(inputs.bronze(spark, tables_dir), inputs.daily_store(spark, tables_dir), run_clock(at))
     return write_table(table, f"{out_dir}/silver_daily")
+
+
+# Reference SQL (DuckDB) for the flattened hourly rows.  DuckDB's parallel
+# unnest pads even a null list, so documents with a null block or array are
+# filtered first; positions run to the longest array.
+FLATTEN_HOURLY_SQL = """
+WITH b AS (
+  SELECT source_file, metadata.location AS location, metadata.ingestion_timestamp AS ingestion_timestamp,
+         load_timestamp, raw_data.hourly AS h
+  FROM raw_forecasts
+  WHERE raw_data.hourly IS NOT NULL AND raw_data.hourly.time IS NOT NULL
+    AND raw_data.hourly.temperature_2m IS NOT NULL AND raw_data.hourly.relative_humidity_2m IS NOT NULL
+    AND raw_data.hourly.precipitation_probability IS NOT NULL AND raw_data.hourly.precipitation IS NOT NULL
+    AND raw_data.hourly.weather_code IS NOT NULL
+), e AS (
+  SELECT b.*, g.i FROM b, generate_series(1, greatest(len(h.time), len(h.temperature_2m), len(h.relative_humidity_2m),
+         len(h.precipitation_probability), len(h.precipitation), len(h.weather_code))) AS g(i)
+)
+SELECT source_file, location, ingestion_timestamp, load_timestamp, CAST(i - 1 AS INTEGER) AS hour_index,
+       strptime(h.time[i], '%Y-%m-%dT%H:%M') AS observation_timestamp,
+       h.temperature_2m[i] AS temperature_fahrenheit, h.relative_humidity_2m[i] AS humidity_percent,
+       h.precipitation[i] AS precipitation_inches, h.precipitation_probability[i] AS precipitation_probability_percent,
+       h.weather_code[i] AS weather_code,
+       coalesce(h.temperature_2m[i] BETWEEN -50 AND 130, false) AS is_valid_temperature,
+       coalesce(h.relative_humidity_2m[i] BETWEEN 0 AND 100, false) AS is_valid_humidity
+FROM e
+"""
+
+# Reference SQL (DuckDB) for the flattened daily rows.
+FLATTEN_DAILY_SQL = """
+WITH b AS (
+  SELECT source_file, metadata.location AS location, metadata.ingestion_timestamp AS ingestion_timestamp,
+         load_timestamp, raw_data.daily AS d
+  FROM raw_forecasts
+  WHERE raw_data.daily IS NOT NULL AND raw_data.daily.time IS NOT NULL
+    AND raw_data.daily.temperature_2m_max IS NOT NULL AND raw_data.daily.temperature_2m_min IS NOT NULL
+    AND raw_data.daily.precipitation_sum IS NOT NULL AND raw_data.daily.weather_code IS NOT NULL
+), e AS (
+  SELECT b.*, g.i FROM b, generate_series(1, greatest(len(d.time), len(d.temperature_2m_max), len(d.temperature_2m_min),
+         len(d.precipitation_sum), len(d.weather_code))) AS g(i)
+)
+SELECT source_file, location, ingestion_timestamp, load_timestamp, CAST(i - 1 AS INTEGER) AS day_index,
+       strptime(d.time[i], '%Y-%m-%d') AS forecast_date,
+       d.temperature_2m_max[i] AS max_temperature_fahrenheit, d.temperature_2m_min[i] AS min_temperature_fahrenheit,
+       d.precipitation_sum[i] AS total_precipitation_inches, d.weather_code[i] AS weather_code
+FROM e
+"""
+
+# Reference SQL (DuckDB) for the newest revision per location and hour, without the run clock.
+SILVER_HOURLY_REBUILD_SQL = f"""
+WITH f AS ({FLATTEN_HOURLY_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY location, observation_timestamp
+            ORDER BY ingestion_timestamp DESC, load_timestamp DESC, source_file DESC, hour_index DESC) AS rn
+  FROM f)
+SELECT location, observation_timestamp, temperature_fahrenheit, humidity_percent, precipitation_inches,
+       precipitation_probability_percent, weather_code, is_valid_temperature, is_valid_humidity,
+       ingestion_timestamp, load_timestamp
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the newest loaded daily forecast per location and date, without the run clock.
+SILVER_DAILY_REBUILD_SQL = f"""
+WITH f AS ({FLATTEN_DAILY_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY location, forecast_date
+            ORDER BY load_timestamp DESC, ingestion_timestamp DESC, source_file DESC, day_index DESC) AS rn
+  FROM f)
+SELECT location, load_timestamp, forecast_date, max_temperature_fahrenheit, min_temperature_fahrenheit,
+       total_precipitation_inches, weather_code
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the stored hourly table after the upsert (plain key equality), without the clock.
+SILVER_HOURLY_REFRESH_SQL = f"""
+WITH s AS ({SILVER_HOURLY_REBUILD_SQL})
+SELECT t.location, t.observation_timestamp, t.temperature_fahrenheit, t.humidity_percent, t.precipitation_inches,
+       t.precipitation_probability_percent, t.weather_code, t.is_valid_temperature, t.is_valid_humidity,
+       t.ingestion_timestamp, t.load_timestamp
+FROM hourly_store t
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.location = t.location AND s.observation_timestamp = t.observation_timestamp)
+UNION ALL
+SELECT * FROM s
+"""
+
+# Reference SQL (DuckDB) for the stored daily table after the upsert (plain key equality), without the clock.
+SILVER_DAILY_REFRESH_SQL = f"""
+WITH s AS ({SILVER_DAILY_REBUILD_SQL})
+SELECT t.location, t.load_timestamp, t.forecast_date, t.max_temperature_fahrenheit, t.min_temperature_fahrenheit,
+       t.total_precipitation_inches, t.weather_code
+FROM daily_store t
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.location = t.location AND s.forecast_date = t.forecast_date)
+UNION ALL
+SELECT * FROM s
+"""
