@@ -74,13 +74,18 @@ def spark_rows(df: DataFrame, drop=()) -> list[tuple]:
         if f.name in drop:
             continue
         c = F.col(f"`{f.name}`")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         if isinstance(f.dataType, TimestampType):
-            utc = F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-            c = F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            c = F.unix_micros(c)
         elif isinstance(f.dataType, TimestampNTZType):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            c = F.timestamp_diff("MICROSECOND", epoch, c)
         cols.append(c.alias(f.name))
-    return [tuple(_norm_value(v) for v in r) for r in df.select(*cols).collect()]
+    stamps = [isinstance(f.dataType, (TimestampType, TimestampNTZType)) for f in df.schema.fields if f.name not in drop]
+    base = dt.datetime(1970, 1, 1)
+    return [
+        tuple(_norm_value(base + dt.timedelta(microseconds=v) if s and v is not None else v) for v, s in zip(r, stamps))
+        for r in df.select(*cols).collect()
+    ]
 
 
 def duck_rows(con, sql: str, drop=()) -> tuple[list[str], list[tuple]]:
