@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from revcast.functions.clocks import epoch_micros_of_wall_clock
+
 TABLES = ["raw_forecasts", "hourly_store", "daily_store", "sites", "fetch_responses", "ingest_log"]
 
 
@@ -74,11 +76,10 @@ def spark_rows(df: DataFrame, drop=()) -> list[tuple]:
         if f.name in drop:
             continue
         c = F.col(f"`{f.name}`")
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         if isinstance(f.dataType, TimestampType):
             c = F.unix_micros(c)
         elif isinstance(f.dataType, TimestampNTZType):
-            c = F.timestamp_diff("MICROSECOND", epoch, c)
+            c = epoch_micros_of_wall_clock(c)
         cols.append(c.alias(f.name))
     stamps = [isinstance(f.dataType, (TimestampType, TimestampNTZType)) for f in df.schema.fields if f.name not in drop]
     base = dt.datetime(1970, 1, 1)
