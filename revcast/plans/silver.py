@@ -23,12 +23,12 @@ HOURLY_KEYS = ("location", "observation_timestamp")
 DAILY_KEYS = ("location", "forecast_date")
 
 
-def flatten_hourly_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
+def flatten_hourly_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed, quality-flagged row per bronze document and hourly array position.
 
     Documents whose hourly block or any of its six arrays is null give no
     rows; shorter arrays are padded with nulls.  Invalid readings are kept
-    and flagged.
+    and flagged.  ``carry`` names extra document columns kept on every row.
     """
     flat = unnest_series(
         bronze,
@@ -39,6 +39,7 @@ def flatten_hourly_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
             F.col("metadata.location").alias("location"),
             F.col("metadata.ingestion_timestamp").alias("ingestion_timestamp"),
             "load_timestamp",
+            *carry,
         ],
         position="hour_index",
     )
@@ -47,6 +48,7 @@ def flatten_hourly_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
         "location",
         "ingestion_timestamp",
         "load_timestamp",
+        *carry,
         "hour_index",
         parse_wall_clock("time", HOURLY_TIME_FORMAT, strict).alias("observation_timestamp"),
         F.col("temperature_2m").alias("temperature_fahrenheit"),
@@ -58,7 +60,7 @@ def flatten_hourly_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
     return rules.flag_ranges(typed)
 
 
-def flatten_daily_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
+def flatten_daily_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per bronze document and daily array position; no quality flags."""
     flat = unnest_series(
         bronze,
@@ -69,6 +71,7 @@ def flatten_daily_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
             F.col("metadata.location").alias("location"),
             F.col("metadata.ingestion_timestamp").alias("ingestion_timestamp"),
             "load_timestamp",
+            *carry,
         ],
         position="day_index",
     )
@@ -77,6 +80,7 @@ def flatten_daily_rows(bronze: DataFrame, strict: bool = True) -> DataFrame:
         "location",
         "ingestion_timestamp",
         "load_timestamp",
+        *carry,
         "day_index",
         parse_wall_clock("time", DAILY_TIME_FORMAT, strict).alias("forecast_date"),
         F.col("temperature_2m_max").alias("max_temperature_fahrenheit"),
