@@ -1,9 +1,10 @@
 """Keep-newest, insert-only and upsert merges expressed as window and join plans.
 
 Parquet tables have no MERGE command, so a merge is a plan that computes the
-table after the merge: an anti-join drops the rows that the source replaces
-and a union adds the source rows.  Sinks in ``revcast.sources.tables`` then
-write that plan.
+table after the merge: the insert-only merge anti-joins the source against
+the target's keys; the upsert unions both sides and keeps, per key, the
+source row or else the target rows.  Sinks in ``revcast.sources.tables``
+then write that plan.
 """
 
 from __future__ import annotations
@@ -26,11 +27,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
-    parts = [(left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, parts)
-
-
 def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is not yet in ``target`` (insert-only merge).
 
@@ -49,11 +45,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe:
     source rows are added.  With plain equality a null key never matches, so
     null-key target rows stay and null-key source rows are added.  Source
     keys must already be unique (see ``latest_per_key``).
+
+    Planned as one union and one window over the key instead of a join: both
+    sides are shuffled once, and the source plan is evaluated only once.
     """
-    src_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
-    parts = [
-        (target[k].eqNullSafe(src_keys[f"_src_{k}"]) if null_safe else target[k] == src_keys[f"_src_{k}"])
-        for k in keys
-    ]
-    kept = target.join(src_keys, on=reduce(lambda a, b: a & b, parts), how="left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    cols = target.columns
+    tagged = target.select(*cols, F.lit(0).alias("_from_source")).unionByName(
+        source.select(*cols, F.lit(1).alias("_from_source"))
+    )
+    matched = F.max("_from_source").over(Window.partitionBy(*keys)) == 1
+    keep = (F.col("_from_source") == 1) | ~matched
+    if not null_safe:
+        keep = keep | reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    # A window expression cannot sit in a filter, so the decision is a column first.
+    return tagged.withColumn("_keep", keep).where(F.col("_keep")).drop("_keep", "_from_source")

@@ -103,10 +103,14 @@ def test_insert_only_merge_keeps_loaded_paths(spark, golden_bronze):
 def test_upsert_null_keys(spark):
     target = spark.createDataFrame([(None, 1, "old"), ("x", 1, "old")], "k string, t int, v string")
     source = spark.createDataFrame([(None, 1, "new"), ("x", 1, "new")], "k string, t int, v string")
-    plain = sorted((r.k, r.v) for r in upsert(target, source, ["k", "t"]).collect())
-    assert plain == sorted([(None, "old"), (None, "new"), ("x", "new")])
+    def rows(df):
+        return sorted((r.k or "", r.v) for r in df.collect())
+
+    assert rows(upsert(target, source, ["k", "t"])) == [("", "new"), ("", "old"), ("x", "new")]
+    twice = upsert(upsert(target, source, ["k", "t"]), source, ["k", "t"])
+    assert rows(twice) == [("", "new"), ("", "new"), ("", "old"), ("x", "new")]
     safe = upsert(upsert(target, source, ["k", "t"], null_safe=True), source, ["k", "t"], null_safe=True)
-    assert sorted((r.k, r.v) for r in safe.collect()) == sorted([(None, "new"), ("x", "new")])
+    assert rows(safe) == [("", "new"), ("x", "new")]
 
 
 def test_two_envelopes_in_one_load_later_fetch_wins_daily(spark):
