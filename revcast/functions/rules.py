@@ -50,14 +50,9 @@ def keep_valid(df: DataFrame, flags: Sequence[str] = ("is_valid_temperature",))
     return df.where(cond)
 
 
-def at_least(c: Column | str, threshold: float) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c >= threshold, F.lit(False))
-
-
-def above(c: Column | str, threshold: float) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c > threshold, F.lit(False))
+def flag_thresholds(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Add one boolean flag per ``flag -> predicate``; a null predicate gives false."""
+    return df.withColumns({flag: F.coalesce(pred, F.lit(False)) for flag, pred in rules.items()})
 
 
 def categorize(

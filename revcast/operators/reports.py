@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.rounding import rounded_difference
+from revcast.operators.projection import project_fields
 
 
 def load_manifest(bronze: DataFrame, n: int = 5) -> DataFrame:
     """A small sample of bronze rows (location, fetch time, load time, file) to confirm a load."""
-    return bronze.select(
-        F.col("metadata.location").alias("location"),
-        F.col("metadata.ingestion_timestamp").alias("ingestion_timestamp"),
-        "load_timestamp",
-        "source_file",
-    ).limit(n)
+    fields = {"location": "metadata.location", "ingestion_timestamp": "metadata.ingestion_timestamp",
+              "load_timestamp": "load_timestamp", "source_file": "source_file"}
+    return project_fields(bronze, fields).limit(n)
 
 
 def latest_observations(hourly: DataFrame, k: int = 5) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions import rules
 from revcast.functions.rounding import round_half_up, rounded_difference, rounded_mean, rounded_sum, scaled
+from revcast.operators.projection import stamp
 
 GOLD_DAILY_COLUMNS = [
     "location", "observation_date", "day_number", "avg_temperature", "min_temperature", "max_temperature",
@@ -73,6 +74,26 @@ def day_window(keys: tuple[str, ...] = ("location",), order: str = "observation_
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def previous_value(col: str, w: Window) -> Column:
+    """The previous row's value in the window's order; null on the first row."""
+    return F.lag(col, 1).over(w)
+
+
+def next_value(col: str, w: Window) -> Column:
+    """The next row's value in the window's order; null on the last row."""
+    return F.lead(col, 1).over(w)
+
+
+def period_change(col: str, w: Window, digits: int = 1) -> Column:
+    """round(value - previous value, digits), exact in decimal; null on the first row."""
+    return rounded_difference(F.col(col), previous_value(col, w), digits)
+
+
+def sequence_number(w: Window) -> Column:
+    """1, 2, ... over the window's order."""
+    return F.row_number().over(w)
+
+
 def with_trends(daily: DataFrame, keys: tuple[str, ...] = ("location",), order: str = "observation_date") -> DataFrame:
     """Add day_number, previous and next average and the rounded change.
 
@@ -81,24 +102,24 @@ def with_trends(daily: DataFrame, keys: tuple[str, ...] = ("location",), order:
     so no partition grows with the number of readings.
     """
     w = day_window(keys, order)
-    return (
-        daily.withColumn("prev_day_avg_temp", F.lag("avg_temperature", 1).over(w))
-        .withColumn("next_day_avg_temp", F.lead("avg_temperature", 1).over(w))
-        .withColumn("temp_change_from_prev_day", rounded_difference("avg_temperature", "prev_day_avg_temp", 1))
-        .withColumn("day_number", F.row_number().over(w))
-    )
+    return daily.withColumns({
+        "prev_day_avg_temp": previous_value("avg_temperature", w),
+        "next_day_avg_temp": next_value("avg_temperature", w),
+        "temp_change_from_prev_day": period_change("avg_temperature", w),
+        "day_number": sequence_number(w),
+    })
 
 
 def with_business_flags(daily: DataFrame) -> DataFrame:
     """Hot and rainy flags, the temperature range and the temperature category."""
-    return daily.withColumns(
-        {
-            "is_hot_day": rules.at_least("max_temperature", rules.HOT_DAY_MIN_MAX_TEMPERATURE),
-            "is_rainy_day": rules.above("total_precipitation", rules.RAINY_DAY_MIN_PRECIPITATION),
-            "temperature_range": rounded_difference("max_temperature", "min_temperature", 1),
-            "temperature_category": rules.categorize("avg_temperature"),
-        }
-    )
+    flagged = rules.flag_thresholds(daily, {
+        "is_hot_day": F.col("max_temperature") >= rules.HOT_DAY_MIN_MAX_TEMPERATURE,
+        "is_rainy_day": F.col("total_precipitation") > rules.RAINY_DAY_MIN_PRECIPITATION,
+    })
+    return flagged.withColumns({
+        "temperature_range": rounded_difference("max_temperature", "min_temperature", 1),
+        "temperature_category": rules.categorize("avg_temperature"),
+    })
 
 
 def gold_daily(hourly: DataFrame, at: _dt.datetime) -> DataFrame:
@@ -109,7 +130,7 @@ def gold_daily(hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     temperature hour is lost.
     """
     daily = daily_summary(rules.keep_valid(hourly, ("is_valid_temperature",)))
-    out = with_business_flags(with_trends(daily)).withColumn("gold_processing_timestamp", F.lit(at))
+    out = stamp(with_business_flags(with_trends(daily)), "gold_processing_timestamp", at)
     return out.select(*GOLD_DAILY_COLUMNS)
 
 

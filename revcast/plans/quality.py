@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast import schemas
-from revcast.functions.series import DAILY_TIME_FORMAT, HOURLY_TIME_FORMAT, parse_wall_clock
+from revcast.functions.series import DAILY_TIME_FORMAT, parse_wall_clock
 from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.silver import FLATTEN_DAILY_SQL, FLATTEN_HOURLY_SQL
 from revcast.session import run_dir
-from revcast.sources.tables import write_table
+from revcast.sources.tables import overwrite_table, write_table
 
 
 def _block_problem(block: str, fields: list[str]) -> Column:
@@ -104,8 +104,12 @@ def check_daily_against_hourly(bronze: DataFrame) -> DataFrame:
     hourly_ok = F.col("raw_data.hourly").isNotNull()
     for f in schemas.HOURLY_FIELDS:
         hourly_ok = hourly_ok & F.col(f"raw_data.hourly.{f}").isNotNull()
-    hours = F.when(hourly_ok, F.arrays_zip(
-        *[F.col(f"raw_data.hourly.{f}").alias(f) for f in schemas.HOURLY_FIELDS]))
+    # Each hour as (date text, temperature), computed once per document; a well-formed
+    # yyyy-MM-ddTHH:mm text falls on the date written in its first 10 characters.
+    hours = F.when(hourly_ok, F.transform(
+        F.arrays_zip(*[F.col(f"raw_data.hourly.{f}").alias(f) for f in ("time", "temperature_2m")]),
+        lambda h: F.named_struct(F.lit("day"), F.substring(h["time"], 1, 10), F.lit("t"), h["temperature_2m"]),
+    ))
     days = F.arrays_zip(*[F.col(f"raw_data.daily.{f}").alias(f) for f in schemas.DAILY_FIELDS])
     per_day = bronze.select(
         "source_file",
@@ -113,13 +117,9 @@ def check_daily_against_hourly(bronze: DataFrame) -> DataFrame:
         hours.alias("_hours"),
         F.explode(days).alias("_day"),
     ).withColumn("forecast_date", parse_wall_clock("_day.time", DAILY_TIME_FORMAT))
-
-    def same_day_temps(h):
-        return (F.to_date(parse_wall_clock(h["time"], HOURLY_TIME_FORMAT)) == F.to_date("forecast_date")) & h[
-            "temperature_2m"
-        ].isNotNull()
-
-    temps = F.transform(F.filter("_hours", same_day_temps), lambda h: h["temperature_2m"])
+    temps = F.transform(
+        F.filter("_hours", lambda h: (h["day"] == F.col("_day.time")) & h["t"].isNotNull()), lambda h: h["t"]
+    )
     out = per_day.select(
         "source_file",
         "location",
@@ -185,6 +185,11 @@ def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_hourly_coverage(inputs.hourly_store(spark, tables_dir))
 
 
+def repair_table_in_place(spark: SparkSession, table: str) -> DataFrame:
+    """Repair a stored silver hourly table at ``table`` and overwrite it with the repaired rows."""
+    return overwrite_table(repair_hourly(spark.read.parquet(table)), table)
+
+
 def repair_hourly_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the silver hourly table with one row per location and hour and return it."""
     out_dir = out_dir or run_dir(spark, "repair_hourly_store")

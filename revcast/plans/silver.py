@@ -15,6 +15,7 @@ from revcast import schemas
 from revcast.functions import rules
 from revcast.functions.series import DAILY_TIME_FORMAT, HOURLY_TIME_FORMAT, parse_wall_clock, unnest_series
 from revcast.operators.merge import latest_per_key, upsert
+from revcast.operators.projection import stamp
 from revcast.plans import inputs
 from revcast.session import run_clock, run_dir
 from revcast.sources.tables import write_table
@@ -106,7 +107,7 @@ def newest_hourly(flat_hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     the result does not depend on file or row order.
     """
     kept = latest_per_key(flat_hourly, HOURLY_KEYS, _desc(HOURLY_NEWEST_FIRST))
-    return kept.withColumn("silver_processing_timestamp", F.lit(at)).select(*schemas.SILVER_HOURLY_COLUMNS)
+    return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_HOURLY_COLUMNS)
 
 
 def newest_daily(flat_daily: DataFrame, at: _dt.datetime) -> DataFrame:
@@ -116,7 +117,7 @@ def newest_daily(flat_daily: DataFrame, at: _dt.datetime) -> DataFrame:
     fetch time and then file break the tie.
     """
     kept = latest_per_key(flat_daily, DAILY_KEYS, _desc(DAILY_NEWEST_FIRST))
-    return kept.withColumn("silver_processing_timestamp", F.lit(at)).select(*schemas.SILVER_DAILY_COLUMNS)
+    return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_DAILY_COLUMNS)
 
 
 def refresh_hourly(bronze: DataFrame, store: DataFrame, at: _dt.datetime) -> DataFrame:
