@@ -43,10 +43,13 @@ def flag_ranges(df: DataFrame, rules: Mapping[str, tuple[str, float, float]] = W
 
 
 def keep_valid(df: DataFrame, flags: Sequence[str] = ("is_valid_temperature",)) -> DataFrame:
-    """Keep rows on which every listed flag is true (gold ignores humidity)."""
+    """Keep rows on which every listed flag is true (gold ignores humidity).
+
+    ``flag = true`` drops null flags too and is pushed down to the Parquet scan.
+    """
     cond = F.lit(True)
     for flag in flags:
-        cond = cond & F.coalesce(F.col(flag), F.lit(False))
+        cond = cond & (F.col(flag) == F.lit(True))
     return df.where(cond)
 
 
