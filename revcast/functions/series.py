@@ -39,8 +39,17 @@ def unnest_series(
     generator stays inside the scan's stage, and nested-field pruning means a
     Parquet scan reads only the listed arrays.
     """
-    zipped = df.select(*keep, F.posexplode(zip_series(block, fields)).alias(position, "_element"))
-    carried = [c for c in zipped.columns if c not in (position, "_element")]
+    # The arrays are lifted to top-level columns in a projection first: nested-field pruning then
+    # happens in that projection, and the generator sees plain columns whatever sits below it
+    # (pruning through a generator above a repartition is not planned correctly by Spark 4.1).
+    lifted = df.select(*keep, *[F.col(f"{block}.{name}").alias(f"_series_{name}") for name in fields])
+    carried = [c for c in lifted.columns if not c.startswith("_series_")]
+    zipped = lifted.select(
+        *carried,
+        F.posexplode(F.arrays_zip(*[F.col(f"_series_{name}").alias(name) for name in fields])).alias(
+            position, "_element"
+        ),
+    )
     return zipped.select(
         *carried,
         F.col(position).cast("int").alias(position),
