@@ -54,6 +54,22 @@ def version_hours(flat_hourly: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_fetch_day(flat_hourly: DataFrame) -> DataFrame:
+    """Per location and fetch day: hours revised, hours whose temperature changed, mean absolute change.
+
+    Built on the versions of each hour; the previous version comes from a
+    window over the same (location, hour) partitioning, so no extra shuffle.
+    """
+    versions = version_hours(flat_hourly)
+    w = Window.partitionBy(*HOURLY_KEYS).orderBy("version")
+    revised = versions.withColumn("_prev", F.lag("temperature_fahrenheit", 1).over(w)).where(F.col("version") > 1)
+    return revised.groupBy("location", text_date("valid_from").alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("revised_hours"),
+        F.count_if(~F.col("temperature_fahrenheit").eqNullSafe(F.col("_prev"))).alias("changed_hours"),
+        F.avg(F.abs(F.col("temperature_fahrenheit") - F.col("_prev"))).alias("mean_abs_change"),
+    )
+
+
 def hourly_as_of(flat_hourly: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """The hourly forecast as known at ``as_of``: the newest revision fetched no later.
 
@@ -180,6 +196,11 @@ def hourly_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_hours(flatten_hourly_rows(inputs.bronze(spark, tables_dir)))
 
 
+def revision_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each day's documents revised the forecasts already held, per location."""
+    return churn_by_fetch_day(flatten_hourly_rows(inputs.bronze(spark, tables_dir)))
+
+
 def forecast_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """The hourly forecast as it was known at ``as_of``."""
     return hourly_as_of(flatten_hourly_rows(inputs.bronze(spark, tables_dir)), as_of)
@@ -220,6 +241,16 @@ SELECT location, observation_timestamp,
 FROM k WINDOW w AS (PARTITION BY location, observation_timestamp ORDER BY ingestion_timestamp)
 """
 
+REVISION_CHURN_SQL = f"""
+WITH v AS ({HOURLY_VERSIONS_SQL}), l AS (
+  SELECT *, lag(temperature_fahrenheit) OVER (PARTITION BY location, observation_timestamp ORDER BY version) AS prev
+  FROM v)
+SELECT location, TRY_CAST(left(valid_from, 10) AS DATE) AS fetch_date, count(*) AS revised_hours,
+       count(*) FILTER (WHERE temperature_fahrenheit IS DISTINCT FROM prev) AS changed_hours,
+       avg(abs(temperature_fahrenheit - prev)) AS mean_abs_change
+FROM l WHERE version > 1 GROUP BY ALL
+"""
+
 FORECAST_AS_OF_SQL = f"""
 WITH f AS ({FLATTEN_HOURLY_SQL}), c AS (
   SELECT *, TRY_CAST(ingestion_timestamp AS TIMESTAMP) AS fetched FROM f),
