@@ -8,14 +8,12 @@ import zoneinfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast import schemas
-from revcast.functions import rules
 from revcast.functions.clocks import utc_date, wall_clock_to_instant
-from revcast.functions.series import HOURLY_TIME_FORMAT, parse_wall_clock, text_date, unnest_series
+from revcast.functions.series import HOURLY_TIME_FORMAT, parse_wall_clock, text_date
 from revcast.operators.merge import latest_per_key
 from revcast.operators.summaries import row_count
 from revcast.plans import inputs
-from revcast.plans.silver import FLATTEN_HOURLY_SQL, HOURLY_KEYS, HOURLY_NEWEST_FIRST, _desc
+from revcast.plans.silver import FLATTEN_HOURLY_SQL, HOURLY_KEYS, HOURLY_NEWEST_FIRST, descending, flatten_hourly_rows
 
 STALE_AS_OF_DATE = _dt.date(2025, 3, 14)
 STALE_AFTER_DAYS = 2
@@ -189,7 +187,7 @@ def latest_current(bronze: DataFrame) -> DataFrame:
         F.col(_LOCATION).alias("location"), F.col(_FETCHED).alias("ingestion_timestamp"), "load_timestamp", "source_file",
         F.col("raw_data.current").alias("c"),
     )
-    kept = latest_per_key(rows, ("location",), _desc(("ingestion_timestamp", "load_timestamp", "source_file")))
+    kept = latest_per_key(rows, ("location",), descending(("ingestion_timestamp", "load_timestamp", "source_file")))
     return kept.select(
         "location",
         parse_wall_clock("c.time", HOURLY_TIME_FORMAT).alias("current_time"),
@@ -215,11 +213,11 @@ def newest_hourly_in_utc(bronze: DataFrame) -> DataFrame:
     The zone list is a fixed few hundred names, so broadcasting it is safe;
     an unknown or null zone gives a null instant instead of failing the job.
     """
-    flat = _flatten_with_zone(bronze)
-    kept = latest_per_key(flat, HOURLY_KEYS, _desc(HOURLY_NEWEST_FIRST))
+    with_zone = bronze.withColumn("timezone", F.col("raw_data.timezone"))
+    flat = flatten_hourly_rows(with_zone, carry=("timezone",))
+    kept = latest_per_key(flat, HOURLY_KEYS, descending(HOURLY_NEWEST_FIRST))
     zones = F.broadcast(known_zones(bronze.sparkSession).withColumn("_known", F.lit(True)))
-    with_zone = kept.join(zones, "timezone", "left")
-    return with_zone.select(
+    return kept.join(zones, "timezone", "left").select(
         "location",
         "observation_timestamp",
         "timezone",
@@ -227,21 +225,6 @@ def newest_hourly_in_utc(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _flatten_with_zone(bronze: DataFrame) -> DataFrame:
-    flat = unnest_series(
-        bronze, "raw_data.hourly", schemas.HOURLY_FIELDS,
-        keep=["source_file", F.col(_LOCATION).alias("location"), F.col(_FETCHED).alias("ingestion_timestamp"), "load_timestamp",
-              F.col("raw_data.timezone").alias("timezone")],
-        position="hour_index",
-    )
-    return rules.flag_ranges(flat.select(
-        "source_file", "location", "ingestion_timestamp", "load_timestamp", "hour_index", "timezone",
-        parse_wall_clock("time", HOURLY_TIME_FORMAT).alias("observation_timestamp"),
-        F.col("temperature_2m").alias("temperature_fahrenheit"),
-        F.col("relative_humidity_2m").alias("humidity_percent"),
-    ))
-
-
 # Jobs over a tables folder -------------------------------------------------
 
 

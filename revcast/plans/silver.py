@@ -96,7 +96,8 @@ HOURLY_NEWEST_FIRST = ("ingestion_timestamp", "load_timestamp", "source_file", "
 DAILY_NEWEST_FIRST = ("load_timestamp", "ingestion_timestamp", "source_file", "day_index")
 
 
-def _desc(names):
+def descending(names):
+    """Sort columns, each descending (newest first)."""
     return [F.col(n).desc() for n in names]
 
 
@@ -106,7 +107,7 @@ def newest_hourly(flat_hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     Revisions rank by fetch time (ISO text), then load time, then file, so
     the result does not depend on file or row order.
     """
-    kept = latest_per_key(flat_hourly, HOURLY_KEYS, _desc(HOURLY_NEWEST_FIRST))
+    kept = latest_per_key(flat_hourly, HOURLY_KEYS, descending(HOURLY_NEWEST_FIRST))
     return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_HOURLY_COLUMNS)
 
 
@@ -116,7 +117,7 @@ def newest_daily(flat_daily: DataFrame, at: _dt.datetime) -> DataFrame:
     Daily rows rank by load time first; files loaded in one run share it, so
     fetch time and then file break the tie.
     """
-    kept = latest_per_key(flat_daily, DAILY_KEYS, _desc(DAILY_NEWEST_FIRST))
+    kept = latest_per_key(flat_daily, DAILY_KEYS, descending(DAILY_NEWEST_FIRST))
     return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_DAILY_COLUMNS)
 
 
