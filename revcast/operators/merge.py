@@ -2,8 +2,8 @@
 
 Parquet tables have no MERGE command, so a merge is a plan that computes the
 table after the merge: the insert-only merge anti-joins the source against
-the target's keys; the upsert unions both sides and keeps, per key, the
-source row or else the target rows.  Sinks in ``revcast.sources.tables``
+the target's keys; the upsert anti-joins the target against the source's
+keys and adds the source rows.  Sinks in ``revcast.sources.tables``
 then write that plan.
 """
 
@@ -46,16 +46,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe:
     null-key target rows stay and null-key source rows are added.  Source
     keys must already be unique (see ``latest_per_key``).
 
-    Planned as one union and one window over the key instead of a join: both
-    sides are shuffled once, and the source plan is evaluated only once.
+    The target is anti-joined with the source's key column only, a join that
+    adaptive execution can split when one key holds a large share of the
+    target.  ``source`` is read twice (keys and rows), so give a stored
+    table rather than an expensive plan.
     """
-    cols = target.columns
-    tagged = target.select(*cols, F.lit(0).alias("_from_source")).unionByName(
-        source.select(*cols, F.lit(1).alias("_from_source"))
-    )
-    matched = F.max("_from_source").over(Window.partitionBy(*keys)) == 1
-    keep = (F.col("_from_source") == 1) | ~matched
-    if not null_safe:
-        keep = keep | reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    # A window expression cannot sit in a filter, so the decision is a column first.
-    return tagged.withColumn("_keep", keep).where(F.col("_keep")).drop("_keep", "_from_source")
+    src_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
+    parts = [
+        (target[k].eqNullSafe(src_keys[f"_src_{k}"]) if null_safe else target[k] == src_keys[f"_src_{k}"])
+        for k in keys
+    ]
+    kept = target.join(src_keys, on=reduce(lambda a, b: a & b, parts), how="left_anti")
+    return kept.unionByName(source.select(*target.columns))

@@ -32,11 +32,11 @@ def version_hours(flat_hourly: DataFrame) -> DataFrame:
     """Versions of each forecast hour with the fetch-time interval in which each was newest.
 
     One row per (location, hour, fetch time) is kept (latest load, then file);
-    both windows are satisfied by one hash partitioning on (location, hour).
+    that step limits each key before its shuffle, so repeated copies of a
+    document are dropped where they are read.
     """
-    by_hour = flat_hourly.repartition(*HOURLY_KEYS)
     per_fetch = latest_per_key(
-        by_hour,
+        flat_hourly,
         (*HOURLY_KEYS, "ingestion_timestamp"),
         [F.col("load_timestamp").desc(), F.col("source_file").desc(), F.col("hour_index").desc()],
     )
@@ -127,64 +127,72 @@ def _error_by_lead(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_with_final(rows: DataFrame, keys: tuple[str, ...], final: DataFrame, value: str, lead_day) -> DataFrame:
+    """Each row whose fetch time is before its key's final one, with its lead day and absolute error.
+
+    The final value per key is an aggregation (partial before the shuffle)
+    joined back on the key; adaptive execution can split that join when one
+    key holds many rows, which a window over the key could not.
+    """
+    joined = rows.join(final, list(keys))
+    return joined.where(F.col("ingestion_timestamp") < F.col("_final.f")).select(
+        "location", lead_day.alias("lead_day"), F.abs(F.col(value) - F.col("_final.t")).alias("_abs_error")
+    )
+
+
 def hourly_convergence(flat_hourly: DataFrame) -> DataFrame:
     """Per location and lead day: how far earlier hourly forecasts were from the final revision."""
     rows = flat_hourly.where(F.col("is_valid_temperature") & F.col("location").isNotNull())
-    w = Window.partitionBy(*HOURLY_KEYS)
-    final = F.max(F.struct(F.col("ingestion_timestamp").alias("f"), F.col("temperature_fahrenheit").alias("t"))).over(w)
-    pairs = (
-        rows.withColumn("_final", final)
-        .where(F.col("ingestion_timestamp") < F.col("_final.f"))
-        .select(
-            "location",
-            F.datediff(F.to_date("observation_timestamp"), text_date("ingestion_timestamp")).alias("lead_day"),
-            F.abs(F.col("temperature_fahrenheit") - F.col("_final.t")).alias("_abs_error"),
-        )
-    )
-    return _error_by_lead(pairs)
+    final = rows.groupBy(*HOURLY_KEYS).agg(
+        F.max(F.struct(F.col("ingestion_timestamp").alias("f"), F.col("temperature_fahrenheit").alias("t"))).alias(
+            "_final"))
+    lead_day = F.datediff(F.to_date("observation_timestamp"), text_date("ingestion_timestamp"))
+    return _error_by_lead(_pairs_with_final(rows, HOURLY_KEYS, final, "temperature_fahrenheit", lead_day))
 
 
 def daily_max_convergence(flat_daily: DataFrame) -> DataFrame:
     """Per location and lead day: how far earlier daily maxima were from the newest loaded one."""
+    keys = ("location", "forecast_date")
     rows = flat_daily.where(F.col("location").isNotNull() & F.col("max_temperature_fahrenheit").isNotNull())
-    w = Window.partitionBy("location", "forecast_date")
-    final = F.max(F.struct(
+    final = rows.groupBy(*keys).agg(F.max(F.struct(
         F.col("load_timestamp").alias("l"), F.col("ingestion_timestamp").alias("f"), F.col("source_file").alias("s"),
         F.col("day_index").alias("i"), F.col("max_temperature_fahrenheit").alias("t"),
-    )).over(w)
-    pairs = (
-        rows.withColumn("_final", final)
-        .where(F.col("ingestion_timestamp") < F.col("_final.f"))
-        .select(
-            "location",
-            F.datediff(F.to_date("forecast_date"), text_date("ingestion_timestamp")).alias("lead_day"),
-            F.abs(F.col("max_temperature_fahrenheit") - F.col("_final.t")).alias("_abs_error"),
-        )
-    )
-    return _error_by_lead(pairs)
+    )).alias("_final"))
+    lead_day = F.datediff(F.to_date("forecast_date"), text_date("ingestion_timestamp"))
+    return _error_by_lead(_pairs_with_final(rows, keys, final, "max_temperature_fahrenheit", lead_day))
 
 
 def summarize_upsert(source: DataFrame, store: DataFrame) -> DataFrame:
     """Per location, what an hourly upsert would insert, replace, change and leave untouched.
 
-    One full outer join on plain key equality classifies every row, so null
-    locations never match, exactly as in the upsert itself.
+    Store rows are left-joined with the source (whose keys are unique), and
+    source rows anti-joined with the store's keys, both on plain key
+    equality, so null locations never match, exactly as in the upsert.  Both
+    joins can be split by adaptive execution when a key is hot.
     """
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in ["location", "observation_timestamp", *MEASURES]],
                       F.lit(True).alias("s_present"))
-    t = store.select(*[F.col(c).alias(f"t_{c}") for c in ["location", "observation_timestamp", *MEASURES]],
-                     F.lit(True).alias("t_present"))
-    cond = (t["t_location"] == s["s_location"]) & (t["t_observation_timestamp"] == s["s_observation_timestamp"])
-    both = t.join(s, cond, "full_outer")
-    matched = F.col("t_present").isNotNull() & F.col("s_present").isNotNull()
+    cond = (store["location"] == s["s_location"]) & (store["observation_timestamp"] == s["s_observation_timestamp"])
+    matched = F.col("s_present").isNotNull()
     differs = F.lit(False)
     for m in MEASURES:
-        differs = differs | ~F.col(f"t_{m}").eqNullSafe(F.col(f"s_{m}"))
-    return both.groupBy(F.coalesce("t_location", "s_location").alias("location")).agg(
-        F.count_if(F.col("t_present").isNull()).alias("inserted"),
+        differs = differs | ~F.col(m).eqNullSafe(F.col(f"s_{m}"))
+    stored = store.join(s, cond, "left").groupBy("location").agg(
+        F.lit(0).cast("long").alias("inserted"),
         F.count_if(matched).alias("replaced"),
         F.count_if(matched & differs).alias("changed"),
-        F.count_if(F.col("s_present").isNull()).alias("untouched"),
+        F.count_if(~matched).alias("untouched"),
+    )
+    store_keys = store.select(F.col("location").alias("_t_location"),
+                              F.col("observation_timestamp").alias("_t_observation_timestamp")).distinct()
+    new_cond = (s["s_location"] == store_keys["_t_location"]) & (
+        s["s_observation_timestamp"] == store_keys["_t_observation_timestamp"])
+    inserted = s.join(store_keys, new_cond, "left_anti").groupBy(F.col("s_location").alias("location")).agg(
+        F.count(F.lit(1)).alias("inserted"), F.lit(0).cast("long").alias("replaced"),
+        F.lit(0).cast("long").alias("changed"), F.lit(0).cast("long").alias("untouched"),
+    )
+    return stored.unionByName(inserted).groupBy("location").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("inserted", "replaced", "changed", "untouched")]
     )
 
 

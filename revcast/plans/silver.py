@@ -122,13 +122,20 @@ def newest_daily(flat_daily: DataFrame, at: _dt.datetime) -> DataFrame:
 
 
 def refresh_hourly(bronze: DataFrame, store: DataFrame, at: _dt.datetime) -> DataFrame:
-    """The silver hourly table after upserting the newest bronze revisions (plain key equality)."""
+    """The silver hourly table after upserting the newest bronze revisions (plain key equality).
+
+    A pure plan: the newest revisions are computed twice when it runs.  Jobs
+    use ``store_refresh_hourly``, which stores them once.
+    """
     source = newest_hourly(flatten_hourly_rows(bronze), at)
     return upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS)
 
 
 def refresh_daily(bronze: DataFrame, store: DataFrame, at: _dt.datetime) -> DataFrame:
-    """The silver daily table after upserting the newest bronze daily rows (plain key equality)."""
+    """The silver daily table after upserting the newest bronze daily rows (plain key equality).
+
+    A pure plan; jobs use ``store_refresh_daily``, which stores the newest rows once.
+    """
     source = newest_daily(flatten_daily_rows(bronze), at)
     return upsert(store.select(*schemas.SILVER_DAILY_COLUMNS), source, DAILY_KEYS)
 
@@ -156,13 +163,31 @@ def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime
     return newest_daily(flatten_daily_rows(inputs.bronze(spark, tables_dir)), run_clock(at))
 
 
+def store_refresh_hourly(bronze: DataFrame, store: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
+    """Write the newest bronze hourly revisions once, then the upserted table; return the table.
+
+    The newest revisions are the expensive part and the upsert reads them
+    twice, so they are stored first (which also cuts the lineage).
+    """
+    source = write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly")
+    return write_table(upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS),
+                       f"{out_dir}/silver_hourly")
+
+
+def store_refresh_daily(bronze: DataFrame, store: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
+    """Write the newest bronze daily rows once, then the upserted table; return the table."""
+    source = write_table(newest_daily(flatten_daily_rows(bronze), at), f"{out_dir}/_newest_daily")
+    return write_table(upsert(store.select(*schemas.SILVER_DAILY_COLUMNS), source, DAILY_KEYS),
+                       f"{out_dir}/silver_daily")
+
+
 def silver_hourly_refresh(
     spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert the newest bronze hourly revisions into the stored table and write the result."""
     out_dir = out_dir or run_dir(spark, "silver_hourly_refresh")
-    table = refresh_hourly(inputs.bronze(spark, tables_dir), inputs.hourly_store(spark, tables_dir), run_clock(at))
-    return write_table(table, f"{out_dir}/silver_hourly")
+    return store_refresh_hourly(inputs.bronze(spark, tables_dir), inputs.hourly_store(spark, tables_dir), out_dir,
+                                run_clock(at))
 
 
 def silver_daily_refresh(
@@ -170,8 +195,8 @@ def silver_daily_refresh(
 ) -> DataFrame:
     """Upsert the newest bronze daily rows into the stored table and write the result."""
     out_dir = out_dir or run_dir(spark, "silver_daily_refresh")
-    table = refresh_daily(inputs.bronze(spark, tables_dir), inputs.daily_store(spark, tables_dir), run_clock(at))
-    return write_table(table, f"{out_dir}/silver_daily")
+    return store_refresh_daily(inputs.bronze(spark, tables_dir), inputs.daily_store(spark, tables_dir), out_dir,
+                               run_clock(at))
 
 
 # Reference SQL (DuckDB) for the flattened hourly rows.  DuckDB's parallel
