@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from revcast.session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than slots.
+
+    Every bronze document explodes into 168 hourly rows, so a table stored as
+    one large row group would otherwise flatten in a single task.  A large
+    table already has more splits than slots and is left as it is (no
+    shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed forecast documents with lineage (the bronze table)."""
-    return spark.read.parquet(table_path(tables_dir, "raw_forecasts"))
+    return spread(spark.read.parquet(table_path(tables_dir, "raw_forecasts")))
 
 
 def hourly_store(spark: SparkSession, tables_dir: str) -> DataFrame:
