@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import exact_dedup, language_id, mixing, toxicity, url_filter
+from revcast.llm import bpe, exact_dedup, language_id, mixing, permutation_index, personal_data, toxicity, url_filter
 from revcast.session import table_path
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -54,3 +54,28 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts and the document of it that stays."""
     return exact_dedup.copy_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of each document's token ids and of the text decoded from them."""
+    vocabulary = bpe.Vocabulary.from_file()
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", bpe.encode_text(vocabulary).alias("tokens"))
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_tokens(vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return permutation_index.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in each document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = (personal_data.span_count("entities", kind).alias(f"n_{kind}") for kind in personal_data.KINDS)
+    base = F.sha2(personal_data.span_list("entities"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.span_list(F.concat("entities", "terms")).alias("spans"))
