@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import bpe, exact_dedup, language_id, mixing, permutation_index, personal_data, toxicity, url_filter
+from revcast.llm import bpe, exact_dedup, language_id, mixing, ngram_join, permutation_index, personal_data, toxicity, url_filter
 from revcast.session import table_path
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -32,6 +32,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are nine tenths the same."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"), width=3, least=(9, 10))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources with weights 5, 2 and 1 takes, over at most 3 epochs."""
     return mixing.mix(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_epochs=3)
