@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE cuts a text into pieces that are encoded one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -126,6 +127,11 @@ class Coder:
                 token = self.next_shorter(token)
         return chosen
 
+    def forget(self) -> None:
+        """Free the pieces and pairs seen so far."""
+        self.known.clear()
+        self.pairs.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         if len(self.known) > REMEMBERED_PIECES:
@@ -168,11 +174,13 @@ def encode_text(vocabulary: Vocabulary, text: str | Column = "text") -> Column:
     """The token ids of a whole text as ``array<int>``; a null text encodes like an empty one, to no tokens."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(vocabulary)
-        ids = [coder.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+        for texts in batches:
+            ids = [coder.encode(t.as_py() or "") for t in texts]
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+        coder.forget()  # the worker goes on to other tasks
 
     return encode(text)
 

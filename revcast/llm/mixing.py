@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revcast.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def word_count(text: str | Column) -> Column:

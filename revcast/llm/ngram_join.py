@@ -32,10 +32,10 @@ def _shingled(documents: DataFrame, width: int, least: tuple[int, int]) -> DataF
     """Size, signature and ordered tokens of each document's shingle set.
 
     Tokens below a fixed share of the hash range come first in the common order, by how many documents hold them;
-    the share is twice a prefix long, so only these have to be counted.  The rest follow by hash and are given only
+    the share is half as long again as a prefix, so only these have to be counted.  The rest follow by hash and are given only
     as far as a prefix of a small set may need them.
     """
-    part = min(1.0, 2.2 * (1 - least[0] / least[1]))
+    part = min(1.0, 1.5 * (1 - least[0] / least[1]))
     bound = np.uint64(int(part * (1 << 64)) - 1) if part == 1 else np.uint64(int(part * (1 << 64)))
 
     @F.arrow_udf("size int, counted int, signature binary, mark bigint, tokens array<bigint>")
@@ -54,25 +54,29 @@ def _shingled(documents: DataFrame, width: int, least: tuple[int, int]) -> DataF
     return documents.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
-def choose_prefix(size: int, counted: int, shared: list[tuple[int, int, int]], least: tuple[int, int]) -> tuple[int, list[int]]:
+def choose_prefix(
+    size: int, counted: int, place: np.ndarray, token: np.ndarray, holders: np.ndarray, least: tuple[int, int],
+) -> tuple[int, np.ndarray]:
     """The number of matches a document asks for and its prefix tokens that other documents hold.
 
-    ``shared`` has the place by hash, the token and its number of holders for each such token; tokens that only this
-    document holds come before all others in the order.
+    The arrays have the place by hash, the token and its number of holders for each such token; tokens that only this
+    document holds come before all others in the order.  A document whose prefix has fewer such tokens than matches
+    are due, at any length, can't link and gets no prefix.
     """
-    alone = counted - sum(place < counted for place, _, _ in shared)
-    first = sorted((holders, token) for place, token, holders in shared if place < counted)
-    ordered = [(alone + i, token, holders) for i, (holders, token) in enumerate(first)]
-    ordered += sorted((place, token, holders) for place, token, holders in shared if place >= counted)
+    early = place < counted
+    order = np.lexsort((token, np.where(early, holders, place), ~early))
+    places = np.where(early[order], counted - early.sum() + np.arange(len(order)), place[order])
+    met = np.concatenate([[0], np.cumsum(holders[order])])
     overlap = -(-least[0] * size // least[1])
-    best = (float("inf"), 1, [])
+    costs, lengths = [], []
     for matches in range(1, min(MOST_MATCHES, overlap) + 1):
-        prefix = [(token, holders) for place, token, holders in ordered if place < size - overlap + matches]
-        if len(prefix) < matches:
-            return (matches, []) if matches == 1 else best[1:]
-        met = sum(holders for _, holders in prefix)
-        best = min(best, (met + COMPARE_COST * met / matches, matches, [token for token, _ in prefix]), key=lambda b: b[0])
-    return best[1:]
+        length = int(np.searchsorted(places, size - overlap + matches))
+        if length < matches:
+            return matches, token[:0]
+        costs.append(met[length] * (1 + COMPARE_COST / matches))
+        lengths.append(length)
+    best = int(np.argmin(costs))
+    return best + 1, token[order[:lengths[best]]]
 
 
 def _prefixes(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
@@ -84,10 +88,9 @@ def _prefixes(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
 
     @F.arrow_udf("matches int, prefix array<bigint>")
     def choose(size: pa.Array, counted: pa.Array, shared: pa.Array) -> pa.Array:
-        rows = [
-            choose_prefix(n, c, [(s["place"], s["token"], s["holders"]) for s in own], least)
-            for n, c, own in zip(size.to_pylist(), counted.to_pylist(), shared.to_pylist())
-        ]
+        fields = [field.to_numpy() for field in shared.flatten().flatten()]
+        ends = np.concatenate([[0], np.cumsum(shared.value_lengths().to_numpy())])
+        rows = [choose_prefix(n, c, *(f[a:b] for f in fields), least) for n, c, a, b in zip(size.to_pylist(), counted.to_pylist(), ends, ends[1:])]
         return pa.StructArray.from_arrays([pa.array([m for m, _ in rows], pa.int32()), pa.array([p for _, p in rows], pa.list_(pa.int64()))], names=["matches", "prefix"])
 
     classes = sets.where("size > 0").groupBy("signature").agg(F.min(F.struct("id", "size", "counted")).alias("one")).select("one.*")
