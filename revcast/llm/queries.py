@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import bpe, exact_dedup, language_id, mixing, ngram_join, permutation_index, personal_data, toxicity, url_filter
+from revcast.llm import bpe, exact_dedup, language_id, mixing, ngram_join, permutation_index, personal_data, suffix_dedup, toxicity, url_filter
 from revcast.session import table_path
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -51,6 +51,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes stay only in the earliest document that holds them."""
+    rest = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The url verdict of each page, with decisions carried over to aliases."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
