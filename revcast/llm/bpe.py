@@ -131,6 +131,7 @@ class Coder:
         """Free the pieces and pairs seen so far."""
         self.known.clear()
         self.pairs.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
