@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcast import schemas
 from revcast.session import table_path
+from revcast.sources.tables import read_table
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -25,13 +27,13 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored silver hourly table."""
-    return spark.read.parquet(table_path(tables_dir, "hourly_store"))
+    """The stored silver hourly table; empty before its first refresh."""
+    return read_table(spark, table_path(tables_dir, "hourly_store"), schemas.SILVER_HOURLY)
 
 
 def daily_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored silver daily table."""
-    return spark.read.parquet(table_path(tables_dir, "daily_store"))
+    """The stored silver daily table; empty before its first refresh."""
+    return read_table(spark, table_path(tables_dir, "daily_store"), schemas.SILVER_DAILY)
 
 
 def sites(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import zoneinfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,8 +201,9 @@ def latest_current(bronze: DataFrame) -> DataFrame:
 
 
 def known_zones(spark: SparkSession) -> DataFrame:
-    """The IANA time-zone names, one row each (a few hundred rows, a fixed bound)."""
-    names = sorted(z for z in zoneinfo.available_timezones() if "/" in z or z == "UTC")
+    """Every zone name that the JVM knows, short ones like EST included, one row each (a fixed few hundred rows)."""
+    zone, join = spark._jvm.java.time.ZoneId, spark._jvm.java.lang.String.join
+    names = sorted({*join(",", zone.getAvailableZoneIds()).split(","), *join(",", zone.SHORT_IDS.keySet()).split(",")})
     return spark.createDataFrame([(z,) for z in names], "timezone string")
 
 

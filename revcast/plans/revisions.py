@@ -57,16 +57,18 @@ def version_hours(flat_hourly: DataFrame) -> DataFrame:
 def churn_by_fetch_day(flat_hourly: DataFrame) -> DataFrame:
     """Per location and fetch day: hours revised, hours whose temperature changed, mean absolute change.
 
-    Built on the versions of each hour; the previous version comes from a
+    The mean is over pairs of successive versions whose temperatures are both valid.  Built on the versions of each hour; the previous version comes from a
     window over the same (location, hour) partitioning, so no extra shuffle.
     """
     versions = version_hours(flat_hourly)
     w = Window.partitionBy(*HOURLY_KEYS).orderBy("version")
-    revised = versions.withColumn("_prev", F.lag("temperature_fahrenheit", 1).over(w)).where(F.col("version") > 1)
+    both_valid = F.col("is_valid_temperature") & F.lag("is_valid_temperature", 1).over(w)
+    revised = versions.withColumn("_prev", F.lag("temperature_fahrenheit", 1).over(w)).withColumn("_valid", both_valid)
+    revised = revised.where(F.col("version") > 1)
     return revised.groupBy("location", text_date("valid_from").alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("revised_hours"),
         F.count_if(~F.col("temperature_fahrenheit").eqNullSafe(F.col("_prev"))).alias("changed_hours"),
-        F.avg(F.abs(F.col("temperature_fahrenheit") - F.col("_prev"))).alias("mean_abs_change"),
+        F.avg(F.when(F.col("_valid"), F.abs(F.col("temperature_fahrenheit") - F.col("_prev")))).alias("mean_abs_change"),
     )
 
 
@@ -251,11 +253,12 @@ FROM k WINDOW w AS (PARTITION BY location, observation_timestamp ORDER BY ingest
 
 REVISION_CHURN_SQL = f"""
 WITH v AS ({HOURLY_VERSIONS_SQL}), l AS (
-  SELECT *, lag(temperature_fahrenheit) OVER (PARTITION BY location, observation_timestamp ORDER BY version) AS prev
+  SELECT *, lag(temperature_fahrenheit) OVER (PARTITION BY location, observation_timestamp ORDER BY version) AS prev,
+         is_valid_temperature AND lag(is_valid_temperature) OVER (PARTITION BY location, observation_timestamp ORDER BY version) AS both_valid
   FROM v)
 SELECT location, TRY_CAST(left(valid_from, 10) AS DATE) AS fetch_date, count(*) AS revised_hours,
        count(*) FILTER (WHERE temperature_fahrenheit IS DISTINCT FROM prev) AS changed_hours,
-       avg(abs(temperature_fahrenheit - prev)) AS mean_abs_change
+       avg(abs(temperature_fahrenheit - prev)) FILTER (WHERE both_valid) AS mean_abs_change
 FROM l WHERE version > 1 GROUP BY ALL
 """
 

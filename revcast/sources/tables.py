@@ -1,46 +1,43 @@
-"""Parquet layer tables: read, overwrite, and expose by name to SQL.
-
-A table is a Parquet folder.  Overwriting a table from a plan that reads it
-is refused by Spark, so ``overwrite_table`` first materialises the new rows
-in a staging folder below the shared folder and then replaces the table
-from there; the staging copy also cuts the plan's lineage.  This is a
-single-writer scheme and not atomic: if a run dies between the two writes,
-re-run it (the inputs are unchanged, the result is the same).
+"""Stored Parquet tables: reading, replacing and exposing them to SQL.
+
+A table is replaced by writing the new one beside it and renaming the two, so a job may read the table it replaces
+and a failure at any point leaves a whole table.  There is one writer at a time.  The table before stays beside the
+new one, named ``<path>.before-<id>``; remove it by your own retention rule.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
-
-from revcast.session import shared_dir
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Full scan of a stored table; a missing table reads as empty when ``schema`` is given."""
+    """Full scan of a stored table; with ``schema`` a path that doesn't exist reads as an empty table."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, even when ``df`` reads that table."""
-    spark = df.sparkSession
-    staging = f"{shared_dir(spark)}/revcast/staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the table at ``path``, in place of any table there, and return it read back."""
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    new, before = f"{path}.new-{mark}", f"{path}.before-{mark}"
+    df.write.parquet(new)
+    at, staged, aside = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new, before))
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = files.exists(at)
+    if replaced and not files.rename(at, aside):
+        raise OSError(f"could not set the table at {path} aside")
+    if not files.rename(staged, at):
+        if replaced:
+            files.rename(aside, at)
+        raise OSError(f"could not move the new table to {path}")
     return spark.read.parquet(path)
 
 

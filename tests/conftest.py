@@ -1,29 +1,11 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB comparer."""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
-
-from revcast.functions.clocks import epoch_micros_of_wall_clock
-
-TABLES = ["raw_forecasts", "hourly_store", "daily_store", "sites", "fetch_responses", "ingest_log"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(sf: str) -> str:
-    return os.path.join(data_root(), sf)
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -46,69 +28,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="revcast-scratch-")
-
-
-def duck(sf: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables(sf), name)}.parquet')")
-    return con
-
-
-def _norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9) + 0.0
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
-
-
-def spark_rows(df: DataFrame, drop=()) -> list[tuple]:
-    cols = []
-    for f in df.schema.fields:
-        if f.name in drop:
-            continue
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, TimestampType):
-            c = F.unix_micros(c)
-        elif isinstance(f.dataType, TimestampNTZType):
-            c = epoch_micros_of_wall_clock(c)
-        cols.append(c.alias(f.name))
-    stamps = [isinstance(f.dataType, (TimestampType, TimestampNTZType)) for f in df.schema.fields if f.name not in drop]
-    base = dt.datetime(1970, 1, 1)
-    return [
-        tuple(_norm_value(base + dt.timedelta(microseconds=v) if s and v is not None else v) for v, s in zip(r, stamps))
-        for r in df.select(*cols).collect()
-    ]
-
-
-def duck_rows(con, sql: str, drop=()) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    keep = [i for i, n in enumerate(names) if n not in drop]
-    rows = [tuple(_norm_value(r[i]) for i in keep) for r in cur.fetchall()]
-    return [names[i] for i in keep], rows
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def assert_matches_sql(df: DataFrame, sql: str, sf: str, drop=(), ordered: bool = False):
-    """The Spark result equals the DuckDB result: same columns, same rows (as a multiset unless ordered)."""
-    names, expected = duck_rows(duck(sf), sql, drop)
-    got = spark_rows(df, drop)
-    assert [c for c in df.columns if c not in drop] == names
-    if not ordered:
-        expected = sorted(expected, key=_sort_key)
-        got = sorted(got, key=_sort_key)
-    assert len(got) == len(expected)
-    for g, e in zip(got, expected):
-        assert g == e

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows, tables
+from table_checks import spark_rows, tables
 from revcast import schemas
 from revcast.operators import summaries
 from revcast.plans import bronze, gold, inputs, silver
