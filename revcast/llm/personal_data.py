@@ -124,18 +124,21 @@ def _document_counts(documents: DataFrame, candidates: DataFrame, text_col: str)
     wanted[marks] = True
     packed = np.packbits(wanted).tobytes()
 
-    @F.arrow_udf("array<bigint>")
-    def present(texts: pa.Array) -> pa.Array:
-        table, rows = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool), []
-        for _, offsets, data in slices(texts):
-            words, _, bounds = word_hashes(offsets, data, LETTERS)
-            hit = table[words >> np.uint64(64 - BITS)]
-            ends = np.concatenate([[0], np.cumsum(hit)])[bounds]
-            words = words[hit].view(np.int64)
-            rows += [np.unique(words[a:b]) for a, b in zip(ends, ends[1:])]
-        return pa.array(rows, pa.list_(pa.int64()))
-
-    return documents.select(F.explode(present(text_col)).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for _, offsets, data in slices(batch.column(0)):
+                words, _, bounds = word_hashes(offsets, data, LETTERS)
+                hit = table[words >> np.uint64(64 - BITS)]
+                ends = np.concatenate([[0], np.cumsum(hit)])[bounds]
+                words = words[hit]
+                found += [np.unique(words[a:b]) for a, b in zip(ends, ends[1:])]
+            terms, holding = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(holding, pa.int64())], names=["term", "holding"])
+
+    counts = documents.select(text_col).mapInArrow(count, "term bigint, holding bigint")
+    return counts.groupBy("term").agg(F.sum("holding").alias("documents"))
 
 
 def disclosing_terms(near: DataFrame, documents: DataFrame, text_col: str, least_contexts: int, threshold: float) -> DataFrame:
