@@ -31,8 +31,8 @@ GOLD_WEEKLY_COLUMNS = [
 ]
 
 
-def daily_summary(hourly: DataFrame) -> DataFrame:
-    """Per location and calendar date of ``observation_timestamp``: rounded statistics.
+def daily_summary(hourly: DataFrame, keys: tuple[str, ...] = ("location",)) -> DataFrame:
+    """Per location (or other ``keys``) and calendar date of ``observation_timestamp``: rounded statistics.
 
     Rows are counted each time they occur; the caller filters validity first.
     """
@@ -41,7 +41,7 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
     rain = scaled("precipitation_inches")
     agg = (
         hourly.withColumn("observation_date", F.to_date("observation_timestamp"))
-        .groupBy("location", "observation_date")
+        .groupBy(*keys, "observation_date")
         .agg(
             F.sum(temp).alias("_t_sum"),
             F.count(temp).alias("_t_n"),
@@ -56,7 +56,7 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
         )
     )
     return agg.select(
-        "location",
+        *keys,
         "observation_date",
         rounded_mean(F.col("_t_sum"), F.col("_t_n"), 1).alias("avg_temperature"),
         round_half_up("_t_min", 1).alias("min_temperature"),

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.functions.clocks import utc_date, wall_clock_to_instant
+from revcast.functions.rules import keep_valid
 from revcast.functions.series import HOURLY_TIME_FORMAT, parse_wall_clock, text_date
 from revcast.operators.merge import latest_per_key
-from revcast.operators.summaries import row_count
+from revcast.operators.summaries import daily_summary, row_count
 from revcast.plans import inputs
 from revcast.plans.silver import FLATTEN_HOURLY_SQL, HOURLY_KEYS, HOURLY_NEWEST_FIRST, descending, flatten_hourly_rows
 
@@ -207,22 +208,50 @@ def known_zones(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(z,) for z in names], "timezone string")
 
 
-def newest_hourly_in_utc(bronze: DataFrame) -> DataFrame:
-    """Each newest hourly forecast placed on the UTC time line by its document's zone.
+def with_utc_instant(rows: DataFrame) -> DataFrame:
+    """Add ``observation_utc``, the instant of ``observation_timestamp`` in the row's ``timezone``.
 
     The zone list is a fixed few hundred names, so broadcasting it is safe;
     an unknown or null zone gives a null instant instead of failing the job.
     """
+    zones = F.broadcast(known_zones(rows.sparkSession).withColumn("_known", F.lit(True)))
+    instant = F.when(F.col("_known"), wall_clock_to_instant("observation_timestamp", "timezone"))
+    return rows.join(zones, "timezone", "left").withColumn("observation_utc", instant).drop("_known")
+
+
+def newest_hourly_in_utc(bronze: DataFrame) -> DataFrame:
+    """Each newest hourly forecast placed on the UTC time line by its document's zone."""
     with_zone = bronze.withColumn("timezone", F.col("raw_data.timezone"))
     flat = flatten_hourly_rows(with_zone, carry=("timezone",))
     kept = latest_per_key(flat, HOURLY_KEYS, descending(HOURLY_NEWEST_FIRST))
-    zones = F.broadcast(known_zones(bronze.sparkSession).withColumn("_known", F.lit(True)))
-    return kept.join(zones, "timezone", "left").select(
-        "location",
-        "observation_timestamp",
-        "timezone",
-        F.when(F.col("_known"), wall_clock_to_instant("observation_timestamp", "timezone")).alias("observation_utc"),
-    )
+    return with_utc_instant(kept).select("location", "observation_timestamp", "timezone", "observation_utc")
+
+
+def nearest_site(bronze: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the ``site_id`` and ``site_location`` of the nearest site of the same name, whatever its case and outer spaces.
+
+    Documents without a site of that name are left out; without coordinates the smallest ``site_id`` counts.  The sites
+    of a name come as one array, so the join gives one row per document.
+    """
+    named = sites.groupBy(name_norm(F.col("location")).alias("_norm")).agg(
+        F.collect_list(F.struct("site_id", "location", "latitude", "longitude")).alias("_sites"))
+    off = [lambda s, c=c: F.abs(F.col(f"metadata.{c}") - s[c]) for c in ("latitude", "longitude")]
+    known = F.col("metadata.latitude").isNotNull() & F.col("metadata.longitude").isNotNull()
+    best = F.array_min(F.transform("_sites", lambda s: F.struct(
+        F.when(known, F.greatest(off[0](s), off[1](s))), s["site_id"].alias("site_id"), s["location"].alias("location"))))
+    joined = bronze.withColumn("_norm", name_norm(F.col(_LOCATION))).join(named, "_norm").withColumn("_best", best)
+    return joined.withColumns({"site_id": F.col("_best.site_id"), "site_location": F.col("_best.location")}).drop(
+        "_norm", "_sites", "_best")
+
+
+def summarize_sites(bronze: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily temperature and rain of each registered site, from the newest valid forecast of each hour."""
+    flat = flatten_hourly_rows(nearest_site(bronze, sites), carry=("site_id", "site_location"))
+    newest = latest_per_key(flat, ("site_id", "observation_timestamp"), descending(HOURLY_NEWEST_FIRST))
+    valid = keep_valid(newest).drop("location").withColumnRenamed("site_location", "location")
+    return daily_summary(valid, ("site_id", "location")).select(
+        "site_id", "location", "observation_date", "avg_temperature", "min_temperature", "max_temperature",
+        "total_precipitation", "num_observations")
 
 
 # Jobs over a tables folder -------------------------------------------------
@@ -283,6 +312,11 @@ def coordinate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_coordinate_mismatches(inputs.bronze(spark, tables_dir), inputs.sites(spark, tables_dir))
 
 
+def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered sites compared by day."""
+    return summarize_sites(inputs.bronze(spark, tables_dir), inputs.sites(spark, tables_dir))
+
+
 def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest current conditions per location."""
     return latest_current(inputs.bronze(spark, tables_dir))
@@ -409,3 +443,23 @@ SELECT location, observation_timestamp, timezone,
             ELSE timezone(timezone, observation_timestamp) END AS observation_utc
 FROM k WHERE rn = 1
 """
+
+SITE_DAILY_SUMMARY_SQL = rf"""
+WITH d AS (SELECT DISTINCT source_file, metadata.latitude AS lat, metadata.longitude AS lon,
+                  lower(regexp_replace(metadata.location, '^\s+|\s+$', '', 'g')) AS norm FROM raw_forecasts),
+n AS (SELECT source_file, site_id, s.location FROM d
+      JOIN sites s ON norm = lower(regexp_replace(s.location, '^\s+|\s+$', '', 'g'))
+      QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY
+          CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN greatest(abs(lat - latitude), abs(lon - longitude)) END,
+          site_id) = 1),
+h AS (SELECT n.site_id, n.location, f.* EXCLUDE (location) FROM ({FLATTEN_HOURLY_SQL}) f JOIN n USING (source_file)
+      QUALIFY row_number() OVER (PARTITION BY site_id, observation_timestamp
+          ORDER BY ingestion_timestamp DESC, load_timestamp DESC, source_file DESC, hour_index DESC) = 1)
+SELECT site_id, location, CAST(observation_timestamp AS DATE) AS observation_date,
+       sign(sum(t)) * ((2 * abs(sum(t)) + 1000 * count(*)) // (2000 * count(*))) / 10.0 AS avg_temperature,
+       CAST(round(CAST(min(temperature_fahrenheit) AS DECIMAL(18, 4)), 1) AS DOUBLE) AS min_temperature,
+       CAST(round(CAST(max(temperature_fahrenheit) AS DECIMAL(18, 4)), 1) AS DOUBLE) AS max_temperature,
+       CAST(round(sum(CAST(precipitation_inches AS DECIMAL(18, 4))), 2) AS DOUBLE) AS total_precipitation,
+       count(*) AS num_observations
+FROM (SELECT *, CAST(round(temperature_fahrenheit * 10000) AS BIGINT) AS t FROM h WHERE is_valid_temperature) GROUP BY ALL
+"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast import schemas
+from revcast.functions.rules import WEATHER_RANGES, in_range
 from revcast.functions.series import DAILY_TIME_FORMAT, parse_wall_clock
 from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.silver import FLATTEN_DAILY_SQL, FLATTEN_HOURLY_SQL
-from revcast.session import run_dir
+from revcast.session import run_clock, run_dir
 from revcast.sources.tables import write_table
 
 
@@ -151,6 +155,37 @@ def repair_hourly(hourly: DataFrame) -> DataFrame:
     return latest_per_key(hourly, ("location", "observation_timestamp"), order).select(*schemas.SILVER_HOURLY_COLUMNS)
 
 
+def check_expectations(table: DataFrame, name: str, key: tuple[str, ...], rules: dict[str, Column]) -> DataFrame:
+    """One row per expectation on ``table``: a unique ``key``, and each rule that every row has to meet.
+
+    Rows are counted per key first, so a repeated key costs one row per task; null is a key value like any other.
+    """
+    per_key = table.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(~F.coalesce(rule, F.lit(False))).alias(r) for r, rule in rules.items()])
+    repeated = F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)
+    totals = per_key.agg(F.sum("_rows").alias("_rows"), F.sum(repeated).alias("unique_key"), *[F.sum(r).alias(r) for r in rules])
+    checks = [F.struct(F.lit(c).alias("expectation"), F.coalesce(c, F.lit(0)).alias("failing_rows")) for c in ("unique_key", *rules)]
+    return totals.select(F.lit(name).alias("table_name"), F.coalesce("_rows", F.lit(0)).alias("rows_checked"),
+                         F.inline(F.array(*checks))).select(
+        "table_name", "expectation", "rows_checked", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
+
+
+def check_stored_tables(bronze: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """The expectations on the stored bronze and silver tables: unique keys, named locations, sound readings and flags."""
+    named = {"location_present": F.col("location").isNotNull()}
+    sound = {flag: in_range(*bounds) for flag, bounds in WEATHER_RANGES.items()}
+    readings = {
+        "temperature_in_range": sound["is_valid_temperature"],
+        "humidity_in_range": sound["is_valid_humidity"],
+        "flags_agree": reduce(and_, (F.col(flag) == rule for flag, rule in sound.items())),
+    }
+    return (
+        check_expectations(bronze, "raw_forecasts", ("source_file",), {})
+        .unionByName(check_expectations(hourly, "hourly_store", ("location", "observation_timestamp"), named | readings))
+        .unionByName(check_expectations(daily, "daily_store", ("location", "forecast_date"), named))
+    )
+
+
 # Jobs over a tables folder -------------------------------------------------
 
 
@@ -196,6 +231,16 @@ def repair_hourly_store(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_table(repair_hourly(inputs.hourly_store(spark, tables_dir)), f"{out_dir}/silver_hourly")
 
 
+def table_expectations(spark: SparkSession, tables_dir: str, monitoring_table: str | None = None) -> DataFrame:
+    """Check the stored tables, append the outcome to ``monitoring_table`` with the time of the check, and return it."""
+    monitoring_table = monitoring_table or f"{run_dir(spark, 'table_expectations')}/expectations"
+    at = F.lit(run_clock())
+    checks = check_stored_tables(inputs.bronze(spark, tables_dir), inputs.hourly_store(spark, tables_dir),
+                                 inputs.daily_store(spark, tables_dir))
+    checks.withColumn("checked_at", at).coalesce(1).write.mode("append").parquet(monitoring_table)
+    return spark.read.parquet(monitoring_table).where(F.col("checked_at") == at).drop("checked_at")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 QUALITY_FLAG_COUNTS_SQL = """
 SELECT location, CAST(observation_timestamp AS DATE) AS observation_date, count(*) AS rows,
@@ -272,3 +317,24 @@ SELECT DISTINCT fd.source_file, fd.location, fd.forecast_date, fd.max_temperatur
 FROM fd LEFT JOIN hx ON fd.source_file = hx.source_file AND CAST(fd.forecast_date AS DATE) = hx.d
 WHERE hx.hmax IS DISTINCT FROM fd.max_temperature_fahrenheit OR hx.hmin IS DISTINCT FROM fd.min_temperature_fahrenheit
 """.format(daily=FLATTEN_DAILY_SQL, hourly=FLATTEN_HOURLY_SQL)
+
+_EXPECTATION_SQL = """
+SELECT '{table}' AS table_name, '{expectation}' AS expectation, count(*) AS rows_checked,
+       count(*) FILTER (NOT coalesce({rule}, false)) AS failing_rows, count(*) FILTER (NOT coalesce({rule}, false)) = 0 AS passed
+FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {table})"""
+
+_HOURLY = {"table": "hourly_store", "key": "location, observation_timestamp"}
+_DAILY = {"table": "daily_store", "key": "location, forecast_date"}
+_TEMPERATURE = "coalesce(temperature_fahrenheit BETWEEN -50 AND 130, false)"
+_HUMIDITY = "coalesce(humidity_percent BETWEEN 0 AND 100, false)"
+
+TABLE_EXPECTATIONS_SQL = " UNION ALL ".join(_EXPECTATION_SQL.format(expectation=e, rule=r, **t) for t, e, r in [
+    ({"table": "raw_forecasts", "key": "source_file"}, "unique_key", "copies = 1"),
+    (_HOURLY, "unique_key", "copies = 1"),
+    (_HOURLY, "location_present", "location IS NOT NULL"),
+    (_HOURLY, "temperature_in_range", _TEMPERATURE),
+    (_HOURLY, "humidity_in_range", _HUMIDITY),
+    (_HOURLY, "flags_agree", f"is_valid_temperature = {_TEMPERATURE} AND is_valid_humidity = {_HUMIDITY}"),
+    (_DAILY, "unique_key", "copies = 1"),
+    (_DAILY, "location_present", "location IS NOT NULL"),
+])

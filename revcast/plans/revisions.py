@@ -57,7 +57,7 @@ def version_hours(flat_hourly: DataFrame) -> DataFrame:
 def churn_by_fetch_day(flat_hourly: DataFrame) -> DataFrame:
     """Per location and fetch day: hours revised, hours whose temperature changed, mean absolute change.
 
-    The mean is over pairs of successive versions whose temperatures are both valid.  Built on the versions of each hour; the previous version comes from a
+    The mean is over pairs of successive versions whose temperatures are both valid.  The previous version comes from a
     window over the same (location, hour) partitioning, so no extra shuffle.
     """
     versions = version_hours(flat_hourly)
@@ -72,12 +72,12 @@ def churn_by_fetch_day(flat_hourly: DataFrame) -> DataFrame:
     )
 
 
-def hourly_as_of(flat_hourly: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def hourly_as_of(flat_hourly: DataFrame, as_of: _dt.datetime = AS_OF, carry: tuple[str, ...] = ()) -> DataFrame:
     """The hourly forecast as known at ``as_of``: the newest revision fetched no later.
 
     Fetch times are ISO text without zone, read as UTC; text that does not
     parse is excluded.  The filter is on document columns, so it runs before
-    the arrays are exploded.
+    the arrays are exploded.  ``carry`` names further columns to keep.
     """
     as_of = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     fetched = F.col("ingestion_timestamp").try_cast("timestamp_ntz")
@@ -90,7 +90,7 @@ def hourly_as_of(flat_hourly: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFra
         [F.col("_fetched").desc(), F.col("load_timestamp").desc(), F.col("source_file").desc(),
          F.col("hour_index").desc()],
     )
-    return kept.select("location", "observation_timestamp", *MEASURES, "ingestion_timestamp")
+    return kept.select("location", "observation_timestamp", *MEASURES, "ingestion_timestamp", *carry)
 
 
 def revision_stats(flat_hourly: DataFrame) -> DataFrame:
