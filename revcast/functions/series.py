@@ -17,13 +17,13 @@ _FORMAT_PATTERNS = {
 }
 
 
-def zip_series(block: str, fields: Sequence[str]) -> Column:
-    """Align the parallel arrays of ``block`` by position into one array of structs.
+def zip_series(prefix: str, fields: Sequence[str]) -> Column:
+    """Align the parallel arrays ``<prefix><field>`` by position into one array of structs.
 
-    Shorter arrays are padded with nulls up to the longest one; a null block or
-    any null array gives a null result, so that document yields no rows.
+    Shorter arrays are padded with nulls up to the longest one; any null array
+    gives a null result, so that document yields no rows.
     """
-    return F.arrays_zip(*[F.col(f"{block}.{name}").alias(name) for name in fields])
+    return F.arrays_zip(*[F.col(f"{prefix}{name}").alias(name) for name in fields])
 
 
 def unnest_series(
@@ -46,9 +46,7 @@ def unnest_series(
     carried = [c for c in lifted.columns if not c.startswith("_series_")]
     zipped = lifted.select(
         *carried,
-        F.posexplode(F.arrays_zip(*[F.col(f"_series_{name}").alias(name) for name in fields])).alias(
-            position, "_element"
-        ),
+        F.posexplode(zip_series("_series_", fields)).alias(position, "_element"),
     )
     return zipped.select(
         *carried,

@@ -121,25 +121,6 @@ def newest_daily(flat_daily: DataFrame, at: _dt.datetime) -> DataFrame:
     return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_DAILY_COLUMNS)
 
 
-def refresh_hourly(bronze: DataFrame, store: DataFrame, at: _dt.datetime) -> DataFrame:
-    """The silver hourly table after upserting the newest bronze revisions (plain key equality).
-
-    A pure plan: the newest revisions are computed twice when it runs.  Jobs
-    use ``store_refresh_hourly``, which stores them once.
-    """
-    source = newest_hourly(flatten_hourly_rows(bronze), at)
-    return upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS)
-
-
-def refresh_daily(bronze: DataFrame, store: DataFrame, at: _dt.datetime) -> DataFrame:
-    """The silver daily table after upserting the newest bronze daily rows (plain key equality).
-
-    A pure plan; jobs use ``store_refresh_daily``, which stores the newest rows once.
-    """
-    source = newest_daily(flatten_daily_rows(bronze), at)
-    return upsert(store.select(*schemas.SILVER_DAILY_COLUMNS), source, DAILY_KEYS)
-
-
 # Jobs over a tables folder -------------------------------------------------
 
 
@@ -163,13 +144,18 @@ def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime
     return newest_daily(flatten_daily_rows(inputs.bronze(spark, tables_dir)), run_clock(at))
 
 
+def store_newest_hourly(bronze: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
+    """Write the newest bronze hourly revisions, which an upsert reads twice."""
+    return write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly")
+
+
 def store_refresh_hourly(bronze: DataFrame, store: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
     """Write the newest bronze hourly revisions once, then the upserted table; return the table.
 
     The newest revisions are the expensive part and the upsert reads them
     twice, so they are stored first (which also cuts the lineage).
     """
-    source = write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly")
+    source = store_newest_hourly(bronze, out_dir, at)
     return write_table(upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS),
                        f"{out_dir}/silver_hourly")
 
