@@ -82,7 +82,7 @@ def term_hashes(terms: list[str]) -> np.ndarray:
 
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
-NEAR = StructType([StructField(n, LongType()) for n in ("entity", "term", "context")] + [StructField(n, IntegerType()) for n in ("start", "end")])
+NEAR = StructType([StructField(n, LongType()) for n in ("entity", "term", "whole")] + [StructField(n, IntegerType()) for n in ("start", "end")])
 
 
 @F.arrow_udf(StructType([StructField("spans", ArrayType(SPAN)), StructField("near", ArrayType(NEAR))]))
@@ -95,18 +95,18 @@ def _scan(texts: pa.Array) -> pa.Array:
     for value in texts:
         text = value.as_py() or ""
         own = entity_spans(text)
+        whole = _digest(text) if own else 0
         for _, start, end in own:
             begin, entity = max(0, start - REACH), _digest(text[start:end])
-            context = _digest(text[begin:start] + text[end:end + REACH])
             for m in TERM.finditer(text, begin, end + REACH):
                 if not any(s < m.end() and m.start() < e for _, s, e in own):
                     terms.append(m[0])
-                    near.append((entity, context, *m.span()))
+                    near.append((entity, whole, *m.span()))
         spans += own
         span_ends.append(len(spans))
         near_ends.append(len(near))
-    entity, context, start, end = (pa.array([x[i] for x in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int32())))
-    near_rows = pa.StructArray.from_arrays([entity, pa.array(term_hashes(terms)), context, start, end], names=["entity", "term", "context", "start", "end"])
+    entity, whole, start, end = (pa.array([x[i] for x in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int32())))
+    near_rows = pa.StructArray.from_arrays([entity, pa.array(term_hashes(terms)), whole, start, end], names=["entity", "term", "whole", "start", "end"])
     span_rows = pa.StructArray.from_arrays([pa.array([x[i] for x in spans], t) for i, t in enumerate((pa.string(), pa.int32(), pa.int32()))], names=["kind", "start", "end"])
     lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows) for ends, rows in ((span_ends, span_rows), (near_ends, near_rows))]
     return pa.StructArray.from_arrays(lists, names=["spans", "near"])
@@ -141,24 +141,34 @@ def _document_counts(documents: DataFrame, candidates: DataFrame, text_col: str)
     return counts.groupBy("term").agg(F.sum("holding").alias("documents"))
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame, text_col: str, least_contexts: int, threshold: float) -> DataFrame:
+def chance_of(texts: Column, others: Column, share: Column) -> Column:
+    """The logarithm of a bound on how likely it is that ``texts`` of ``texts + others`` hold by chance what a ``share`` of all do."""
+    size = texts + others
+    rest = F.when(others > 0, others * F.log((1 - share) * size / others)).otherwise(0.0)
+    return F.when(texts > share * size, texts * F.log(share * size / texts) + rest).otherwise(0.0)
+
+
+def disclosing_terms(near: DataFrame, documents: DataFrame, text_col: str, chance: float, threshold: float) -> DataFrame:
     """Pairs ``entity, term`` in which the term discloses at least ``threshold`` of the entity's information.
 
     The information of an entity is -log p(entity) over documents; a term discloses its pointwise mutual information
-    with it.  A pair counts only in ``least_contexts`` different surroundings, so copies of one text prove nothing.
+    with it.  A pair counts when its texts would meet by chance with a probability of ``chance`` at most.  Copies of
+    one text are one text there, so they prove nothing, and a rare term needs few texts to show a rare entity.
     """
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("id").alias("together"))
-    pairs = stored(pairs.where(F.col("contexts") >= least_contexts), "term-pairs")
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct("whole").alias("texts"), F.countDistinct("id").alias("together"))
+    pairs = stored(pairs, "term-pairs")
     counts = _document_counts(documents, pairs, text_col)
     entities = near.groupBy("entity").agg(F.countDistinct("id").alias("holding"))
-    total = math.log(max(2, documents.count()))
-    information = F.greatest(F.lit(total) - F.log("holding"), F.lit(1e-9))
+    total = max(2, documents.count())
+    information = F.greatest(F.lit(math.log(total)) - F.log("holding"), F.lit(1e-9))
     disclosed = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents"))) / information
-    return pairs.join(counts, "term").join(entities, "entity").where(disclosed >= threshold).select("entity", "term")
+    others = F.greatest(F.col("documents") - F.col("together"), F.lit(0))
+    certain = chance_of(F.col("texts"), others, F.col("holding") / total) <= math.log(chance)
+    return pairs.join(counts, "term").join(entities, "entity").where((disclosed >= threshold) & certain).select("entity", "term")
 
 
 def find_personal_data(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_contexts: int = 5, threshold: float = 0.9,
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", chance: float = 0.01, threshold: float = 0.9,
 ) -> DataFrame:
     """Find what to take out of each document: ``doc_id, entities, terms``, arrays of ``kind, start, end``.
 
@@ -168,7 +178,7 @@ def find_personal_data(
     """
     found = stored(documents.select(F.col(id_col).alias("id"), _scan(text_col).alias("found")).select("id", "found.*"), "entities")
     near = found.select("id", F.explode("near").alias("near")).select("id", "near.*")
-    telling = disclosing_terms(near, documents, text_col, least_contexts, threshold)
+    telling = disclosing_terms(near, documents, text_col, chance, threshold)
     term = F.struct(F.lit("term").alias("kind"), "start", "end")
     terms = near.join(telling, ["entity", "term"]).groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_set(term)).alias("terms"))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")

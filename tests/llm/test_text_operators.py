@@ -159,6 +159,16 @@ def test_personal_data(spark):
     assert not any(got[i].entities or got[i].terms for i in range(69, 73))
 
 
+def test_terms_of_rare_entities_and_repeated_signatures(spark):
+    # Made-up letters: one sender signs all with the same long lines, another wrote twice, a third once.
+    texts = [f"{'abcdefgh'[i] * 5} asks{' about' * 15} yours quimby bob@mail.example.com" for i in range(8)]
+    texts += [f"says plover eve@mail.example.com about {i}" for i in range(2)] + ["says wibble joe@mail.example.com about"]
+    texts += [f"yours says asks about {i}" for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.terms} for r in personal_data.find_personal_data(df).collect()}
+    assert {i: t for i, t in got.items() if t} == {i: {"quimby"} for i in range(8)} | {8: {"plover"}, 9: {"plover"}, 10: {"wibble"}}
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(2)
     alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "ghijkl"}
