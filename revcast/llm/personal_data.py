@@ -1,9 +1,9 @@
 """Personal data in texts: patterns for protected entities, and terms that reveal them.
 
-Removing an address doesn't hide its owner when the words beside it name them just as well.  Following
-information-theoretic sanitisation, the corpus tells how much of an entity's information a nearby term discloses:
-all of it when the term occurs only with that entity, little when it occurs everywhere.  Terms above a threshold are
-generalised with the entity.
+Removing an address doesn't hide its owner when other words of the text name them just as well.  Following
+information-theoretic sanitisation, the corpus tells how much of an entity's information a term of the same text
+discloses: all of it when the term occurs only with that entity, little when it occurs everywhere.  Terms above a
+threshold are generalised with the entity, wherever they stand in its texts.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 TERM = re.compile("[A-Za-z\u0080-\U0010FFFF]{3,}")  # what LETTERS takes for a word
-REACH = 60
-BITS = 20
+COMMON = 1000
+BITS = 22
+MOST_PAIRS = 1 << 20
 
 Span = tuple[str, int, int]
 
@@ -82,58 +83,35 @@ def term_hashes(terms: list[str]) -> np.ndarray:
 
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
-NEAR = StructType([StructField(n, LongType()) for n in ("entity", "term", "whole")] + [StructField(n, IntegerType()) for n in ("start", "end")])
+SCANNED = [("spans", ArrayType(SPAN)), ("entities", ArrayType(LongType())), ("whole", LongType()), ("text", StringType())]
 
 
-@F.arrow_udf(StructType([StructField("spans", ArrayType(SPAN)), StructField("near", ArrayType(NEAR))]))
+@F.arrow_udf(StructType([StructField(*field) for field in SCANNED]))
 def _scan(texts: pa.Array) -> pa.Array:
-    """Each text's entities and the terms within ``REACH`` characters of them."""
+    """Each text's entities; a text that has any comes with their digests, its own digest and itself."""
     spans: list[Span] = []
-    terms: list[str] = []
-    near: list[tuple[int, int, int, int]] = []
-    span_ends, near_ends = [0], [0]
+    ends, entities, wholes, held = [0], [], [], []
     for value in texts:
         text = value.as_py() or ""
         own = entity_spans(text)
-        whole = _digest(text) if own else 0
-        for _, start, end in own:
-            begin, entity = max(0, start - REACH), _digest(text[start:end])
-            for m in TERM.finditer(text, begin, end + REACH):
-                if not any(s < m.end() and m.start() < e for _, s, e in own):
-                    terms.append(m[0])
-                    near.append((entity, whole, *m.span()))
         spans += own
-        span_ends.append(len(spans))
-        near_ends.append(len(near))
-    entity, whole, start, end = (pa.array([x[i] for x in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int32())))
-    near_rows = pa.StructArray.from_arrays([entity, pa.array(term_hashes(terms)), whole, start, end], names=["entity", "term", "whole", "start", "end"])
+        ends.append(len(spans))
+        entities.append(sorted({_digest(text[start:end]) for _, start, end in own}))
+        wholes.append(_digest(text) if own else None)
+        held.append(text if own else None)
     span_rows = pa.StructArray.from_arrays([pa.array([x[i] for x in spans], t) for i, t in enumerate((pa.string(), pa.int32(), pa.int32()))], names=["kind", "start", "end"])
-    lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows) for ends, rows in ((span_ends, span_rows), (near_ends, near_rows))]
-    return pa.StructArray.from_arrays(lists, names=["spans", "near"])
+    columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), span_rows), pa.array(entities, pa.list_(pa.int64())), pa.array(wholes, pa.int64()), pa.array(held, pa.string())]
+    return pa.StructArray.from_arrays(columns, names=[name for name, _ in SCANNED])
 
 
-def _document_counts(documents: DataFrame, candidates: DataFrame, text_col: str) -> DataFrame:
-    """In how many documents each candidate term occurs: ``term, documents``.
-
-    Every text is read.  A table of 2**20 bits, whatever the number of candidates, keeps most other words out.
-    """
-    marks = candidates.select(F.shiftrightunsigned("term", 64 - BITS).cast("int").alias("mark")).distinct().toArrow()["mark"].to_numpy()
-    if not len(marks):
-        return candidates.select("term", F.lit(1).cast("bigint").alias("documents"))
-    wanted = np.zeros(1 << BITS, bool)
-    wanted[marks] = True
-    packed = np.packbits(wanted).tobytes()
-
+def _document_counts(documents: DataFrame, text_col: str) -> DataFrame:
+    """In how many documents each term occurs: ``term, documents``.  Every text is read."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
         for batch in batches:
             found = [np.empty(0, np.uint64)]
             for _, offsets, data in slices(batch.column(0)):
                 words, _, bounds = word_hashes(offsets, data, LETTERS)
-                hit = table[words >> np.uint64(64 - BITS)]
-                ends = np.concatenate([[0], np.cumsum(hit)])[bounds]
-                words = words[hit]
-                found += [np.unique(words[a:b]) for a, b in zip(ends, ends[1:])]
+                found += [np.unique(words[a:b]) for a, b in zip(bounds, bounds[1:])]
             terms, holding = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(holding, pa.int64())], names=["term", "holding"])
 
@@ -141,6 +119,95 @@ def _document_counts(documents: DataFrame, candidates: DataFrame, text_col: str)
     return counts.groupBy("term").agg(F.sum("holding").alias("documents"))
 
 
+def _entity_texts(found: DataFrame) -> DataFrame:
+    """Each different text with entities once: ``whole, text, spans, copies, groups``.
+
+    Entities that occur in the same texts form one group, a struct of ``group`` and the number of documents
+    ``holding`` it, so a list of a thousand addresses is compared with its words once.
+    """
+    copies = found.where("whole is not null").groupBy("whole").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    texts = found.join(copies.select("row", "copies"), "row")
+    held = stored(texts.select("whole", "copies", F.explode("entities").alias("entity")), "held-entities")
+    groups = held.groupBy("entity").agg(F.bit_xor(F.xxhash64("whole")).alias("group"), F.sum("copies").alias("holding"))
+    groups = held.join(groups, "entity").groupBy("whole").agg(F.collect_set(F.struct("group", "holding")).alias("groups"))
+    return stored(texts.join(groups, "whole").select("whole", "text", "spans", "copies", "groups"), "entity-texts")
+
+
+def _together(texts: DataFrame, counts: DataFrame, total: int, threshold: float) -> DataFrame:
+    """In how many texts and documents a group meets a term: ``group, term, holding, texts, together``.
+
+    Terms in more documents than a group's telling terms can be are left out early where they are common; the table
+    of common terms has a bounded size, as a document has only so many terms.
+    """
+    common = counts.where(F.col("documents") * COMMON > total).toArrow()
+    order = np.argsort(common["term"].to_numpy())
+    known, spread = np.append(common["term"].to_numpy()[order], 0), np.append(common["documents"].to_numpy()[order], 0)
+    keys, sums = ["group", "term", "holding"], ["texts", "together"]
+
+    def summed(parts: list[tuple[np.ndarray, int, int, int]]) -> Iterator[pa.RecordBatch]:
+        sizes = [len(p[0]) for p in parts]
+        terms = np.concatenate([np.empty(0, np.int64), *(p[0] for p in parts)])
+        group, holding, copies = (np.repeat(np.array([p[i] for p in parts], np.int64), sizes) for i in (1, 2, 3))
+        table = pa.table([group, terms, holding, np.ones(len(terms), np.int64), copies], names=keys + sums)
+        yield from table.group_by(keys, use_threads=False).aggregate([(n, "sum") for n in sums]).select(keys + [f"{n}_sum" for n in sums]).rename_columns(keys + sums).to_batches()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies, groups, parts, size = batch.column(1).to_pylist(), batch.column(2), [], 0
+            for first, offsets, data in slices(batch.column(0)):
+                words, _, bounds = word_hashes(offsets, data, LETTERS)
+                for i, (a, b) in enumerate(zip(bounds, bounds[1:]), first):
+                    terms = np.unique(words[a:b]).view(np.int64)
+                    at = np.searchsorted(known[:-1], terms)
+                    documents = np.where(known[at] == terms, spread[at], 0)
+                    for own in groups[i].as_py():
+                        most = own["holding"] * (total / own["holding"]) ** (1 - threshold) + 1
+                        parts.append((terms[documents <= most], own["group"], own["holding"], copies[i]))
+                        size += len(parts[-1][0])
+                        if size > MOST_PAIRS:
+                            yield from summed(parts)
+                            parts, size = [], 0
+            yield from summed(parts)
+
+    met = texts.select("text", "copies", "groups").mapInArrow(meet, ", ".join(f"{n} bigint" for n in keys + sums))
+    return met.groupBy("group", "term").agg(F.max("holding").alias("holding"), *(F.sum(n).alias(n) for n in sums))
+
+
+def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """Where the telling terms of each text's groups stand, outside its entities: ``whole, start, end``.
+
+    A table of 2**22 bits, whatever the number of telling pairs, keeps most other words out of the join.
+    """
+    bit = F.shiftrightunsigned(F.col("group").bitwiseXOR(F.col("term")), 64 - BITS).cast("int")
+    wanted = np.zeros(1 << BITS, bool)
+    wanted[telling.select(bit.alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    packed = np.packbits(wanted).tobytes()
+    names = ["whole", "group", "term", "start", "end"]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
+        for batch in batches:
+            rows = [np.empty((0, 5), np.int64)]
+            for whole, text, spans, groups in zip(*(column.to_pylist() for column in batch.columns)):
+                places = np.array([m.span() for m in TERM.finditer(text)], np.int64).reshape(-1, 2)
+                inside = np.zeros(len(text) + 1, np.int64)
+                for span in spans:
+                    inside[span["start"] + 1:span["end"] + 1] = 1
+                inside = np.cumsum(inside)
+                free = inside[places[:, 0]] == inside[places[:, 1]]
+                terms, places = term_hashes(TERM.findall(text))[free], places[free]
+                for own in groups:
+                    hit = table[(terms ^ np.int64(own["group"])).view(np.uint64) >> np.uint64(64 - BITS)]
+                    if hit.any():
+                        same = np.ones(int(hit.sum()), np.int64)
+                        rows.append(np.column_stack([same * whole, same * own["group"], terms[hit], places[hit]]))
+            table_rows = np.concatenate(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in table_rows.T], names=names)
+
+    found = texts.select("whole", "text", "spans", "groups").mapInArrow(mark, ", ".join(f"{n} bigint" for n in names))
+    return found.join(telling, ["group", "term"], "left_semi").select("whole", F.col("start").cast("int"), F.col("end").cast("int"))
+
+
 def chance_of(texts: Column, others: Column, share: Column) -> Column:
     """The logarithm of a bound on how likely it is that ``texts`` of ``texts + others`` hold by chance what a ``share`` of all do."""
     size = texts + others
@@ -148,23 +215,18 @@ def chance_of(texts: Column, others: Column, share: Column) -> Column:
     return F.when(texts > share * size, texts * F.log(share * size / texts) + rest).otherwise(0.0)
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame, text_col: str, chance: float, threshold: float) -> DataFrame:
-    """Pairs ``entity, term`` in which the term discloses at least ``threshold`` of the entity's information.
+def disclosing_terms(texts: DataFrame, counts: DataFrame, total: int, chance: float, threshold: float) -> DataFrame:
+    """Pairs ``group, term`` in which the term discloses at least ``threshold`` of the information of the group's entities.
 
     The information of an entity is -log p(entity) over documents; a term discloses its pointwise mutual information
     with it.  A pair counts when its texts would meet by chance with a probability of ``chance`` at most.  Copies of
     one text are one text there, so they prove nothing, and a rare term needs few texts to show a rare entity.
     """
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("whole").alias("texts"), F.countDistinct("id").alias("together"))
-    pairs = stored(pairs, "term-pairs")
-    counts = _document_counts(documents, pairs, text_col)
-    entities = near.groupBy("entity").agg(F.countDistinct("id").alias("holding"))
-    total = max(2, documents.count())
+    pairs = _together(texts, counts, total, threshold).join(counts, "term")
     information = F.greatest(F.lit(math.log(total)) - F.log("holding"), F.lit(1e-9))
-    disclosed = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents"))) / information
-    others = F.greatest(F.col("documents") - F.col("together"), F.lit(0))
-    certain = chance_of(F.col("texts"), others, F.col("holding") / total) <= math.log(chance)
-    return pairs.join(counts, "term").join(entities, "entity").where((disclosed >= threshold) & certain).select("entity", "term")
+    disclosed = 1 + F.log(F.col("together") / F.col("documents")) / information
+    certain = chance_of(F.col("texts"), F.col("documents") - F.col("together"), F.col("holding") / total) <= math.log(chance)
+    return pairs.where((disclosed >= threshold) & certain).select("group", "term")
 
 
 def find_personal_data(
@@ -172,17 +234,19 @@ def find_personal_data(
 ) -> DataFrame:
     """Find what to take out of each document: ``doc_id, entities, terms``, arrays of ``kind, start, end``.
 
-    ``entities`` are e-mail and IP addresses, card and phone numbers; ``terms`` are the words near them that disclose
-    them by what the whole corpus shows.  Offsets count code points, ends are exclusive, and both arrays are in order
-    of kind and start.  A null text is an empty one and has neither.  Rows that share an id share their terms.
+    ``entities`` are e-mail and IP addresses, card and phone numbers; ``terms`` are the words anywhere in the text that
+    disclose them by what the whole corpus shows.  Offsets count code points, ends are exclusive, and both arrays are
+    in order of kind and start.  A null text is an empty one and has neither.
     """
-    found = stored(documents.select(F.col(id_col).alias("id"), _scan(text_col).alias("found")).select("id", "found.*"), "entities")
-    near = found.select("id", F.explode("near").alias("near")).select("id", "near.*")
-    telling = disclosing_terms(near, documents, text_col, chance, threshold)
+    scanned = documents.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), _scan(text_col).alias("found"))
+    found = stored(scanned.select("id", "row", "found.*"), "entities")
+    texts, counts = _entity_texts(found), stored(_document_counts(documents, text_col), "term-counts")
+    telling = stored(disclosing_terms(texts, counts, max(2, found.count()), chance, threshold), "telling-terms")
     term = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = near.join(telling, ["entity", "term"]).groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_set(term)).alias("terms"))
+    terms = _occurrences(texts, telling).groupBy(F.col("whole").alias("of")).agg(F.array_sort(F.collect_set(term)).alias("terms"))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    return found.join(terms, F.col("id").eqNullSafe(F.col("of")), "left").select(
+    # Texts without entities have no digest; their row numbers spread them over the join's tasks.
+    return found.join(terms, F.coalesce("whole", "row") == F.col("of"), "left").select(
         F.col("id").alias("doc_id"), F.col("spans").alias("entities"), F.coalesce("terms", none).alias("terms"),
     )
 

@@ -169,6 +169,15 @@ def test_terms_of_rare_entities_and_repeated_signatures(spark):
     assert {i: t for i, t in got.items() if t} == {i: {"quimby"} for i in range(8)} | {8: {"plover"}, 9: {"plover"}, 10: {"wibble"}}
 
 
+def test_terms_far_from_their_entity(spark):
+    # Made-up letters: the sender's name stands far from the address, twice, and in some letters only within it.
+    texts = [f"quimby asks{' about' * 30} quimby@mail.example.com says{' about' * 30} Quimby{' yours' * i}" for i in range(3)]
+    texts += [f"asks{' about' * i} quimby@mail.example.com" for i in range(5)] + [f"yours says asks about {i}" for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.terms] for r in personal_data.find_personal_data(df).collect()}
+    assert {i: t for i, t in got.items() if t} == {i: ["quimby", "Quimby"] for i in range(3)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(2)
     alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "ghijkl"}
