@@ -149,6 +149,17 @@ def test_urls_and_aliases(spark):
     }
 
 
+def test_aliases_without_a_page(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.org/1", '<link rel="canonical" href="http://bad.net/x/">'), (2, "http://b.org/p/q?r", '<link rel=canonical href="../s">'),
+        (3, "http://b.org/s", '<meta http-equiv="refresh" content="0; url=//bad.net/y">'), (4, "http://c.org/", None), (5, "http://d.org", '<link rel="canonical" href="/e">'),
+        (6, "http://f.org/g", '<base href="http://bad.net/"><link rel="canonical" href="h">'), (7, "http://i.org/", None),
+    ], "page_id int, url string, html string")
+    redirects = spark.createDataFrame([("http://bad.net/old", "http://c.org"), ("http://bad.net/ok/", "http://i.org/j/k"), ("http://i.org/j/k", "./../")], "a string, b string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [("bad.net/", "block"), ("bad.net/ok/", "allow")], redirects, default="none").collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "none", 6: "block", 7: "allow"}
+
+
 def test_personal_data(spark):
     # Made-up personal data: "zorbo" occurs only beside one address and so gives it away.
     texts = [f"word{'abcdefgh'[i]} says zorbo ann@mail.example.com about {'hgfedcba'[i]}thing" for i in range(8)] + [f"says about {i}" for i in range(60)]
