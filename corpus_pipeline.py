@@ -22,15 +22,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the newest document of each group of equal texts."""
-    dropped = exact_dedup.copy_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of equal texts: the newest document's, and of its repeated rows the first in order."""
+    groups = stored(exact_dedup.copy_groups(docs), "copies")
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("of"), F.col("text_sha256").alias("copy")).distinct()
+    marked = docs.withColumn("text_sha256", F.lower(F.hex(exact_dedup.text_digest("text"))))
+    rest = marked.join(dropped, (F.col("text_sha256") == F.col("copy")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    repeated = groups.where("kept and group_size > 1").groupBy("text_sha256").count().where("count > 1")
+    repeated = stored(repeated.select("text_sha256"), "repeated-rows")
+    if repeated.isEmpty():
+        return rest.select(docs.columns)
+    single = rest.join(repeated, "text_sha256", "left_anti").select(docs.columns)
+    first = rest.join(repeated, "text_sha256", "left_semi").groupBy("text_sha256").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.unionByName(first.select("row.*"))
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which tells different texts apart: the row's id, or a hash of the text where the id is null or shared."""
+    shared = docs.groupBy(F.col("doc_id").alias("of")).count().where("of is null or count > 1")
+    shared = stored(shared.select("of", F.lit(True).alias("shared")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    key = F.when(F.col("shared"), F.shiftrightunsigned(F.xxhash64("text"), 1)).otherwise(F.col("doc_id"))
+    return docs.join(shared, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(*docs.columns, key.alias("key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    dropped = ngram_join.near_duplicates(docs, width=5, least=(4, 5)).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    groups = ngram_join.near_duplicates(keyed, width=5, least=(4, 5), id_col="key")
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revcast.llm import bpe, exact_dedup, language_id, mixing, ngram_join, permutation_index, personal_data, suffix_dedup, toxicity, url_filter
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, id string, size int"  # the last two clash with names in use
@@ -52,6 +53,16 @@ def test_copies(documents, rows):
         assert (r.keep_id, r.group_size, r.kept, r.text_sha256) == (max(own), len(own), r.doc_id == max(own), hashlib.sha256(_lower(text)).hexdigest())
 
 
+def test_stages_keep_one_row_of_each_text(spark):
+    rows = [(5, "Same"), (5, "same"), (None, "no id"), (None, "no id"), (None, "same"), (7, "copy"), (9, "copy"), (7, "clean")]
+    left = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(5, "Same"), (None, "no id"), (9, "copy"), (7, "clean")]))
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, long), (2, f"{long} more"), (2, "clean"), (None, f"{long} end"), (None, "other")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert {tuple(r) for r in left} == {(1, long), (2, "clean"), (None, "other")} and len(left) == 3
+
+
 def test_cuckoo_index_against_a_dict():
     index, known, draw = exact_dedup.CuckooIndex(2), {}, random.Random(1)
     for step in range(5000):
