@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import bpe, exact_dedup, language_id, mixing, ngram_join, permutation_index, personal_data, suffix_dedup, toxicity, url_filter
+from revcast.llm import bpe, exact_dedup, fingerprints, language_id, mixing, ngram_join, permutation_index, personal_data, suffix_dedup, toxicity, url_filter
 from revcast.session import table_path
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -84,6 +84,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return permutation_index.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in 4 bits at most."""
+    return fingerprints.similar_fingerprints(_table(spark, tables_dir, "documents"), width=4, radius=4)
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the personal data in each document."""
     found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
