@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 #: How byte-level BPE cuts a text into pieces that are encoded one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 REMEMBERED_PIECES = 150_000
+REMEMBERED_PAIRS = 1_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -57,41 +59,68 @@ class Vocabulary:
 
 
 class Coder:
-    """Encodes and decodes with one vocabulary; built once in each Python worker."""
+    """Encodes and decodes with one vocabulary; built once in each Python worker.
+
+    A merged token's id is its rank: what is merged earlier has the smaller one.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        own = [i for i in range(len(vocabulary.tokens)) if i not in vocabulary.added.values()]
-        self.number = {vocabulary.tokens[i]: i for i in own}
         self.lengths = [len(t) for t in vocabulary.tokens]
+        self.halves: dict[int, tuple[int, int]] = {}
+        for pair, token in vocabulary.merges.items():
+            self.halves.setdefault(token, pair)
+        added = set(vocabulary.added.values())
+        self.edges: dict[int, tuple[list[int], list[int]]] = {}
+        self.number: dict[bytes, int] = {}
+        for i in sorted(set(range(len(vocabulary.tokens))) - added, key=lambda i: self.lengths[i]):
+            left, right = self.halves.get(i, (i, i))
+            if left == right == i and self.lengths[i] == 1:
+                self.edges[i] = [i], [i]
+            elif left in self.edges and right in self.edges and self.first_across(left, right) == (left, right):
+                self.edges[i] = [*self.edges[left][0], i], [*self.edges[right][1], i]
+            else:
+                continue  # merging never makes this token of its bytes
+            self.number[vocabulary.tokens[i]] = i
         self.longest_within = ahocorasick.Automaton()
-        for i in own:
-            self.longest_within.add_word(vocabulary.tokens[i].decode("latin-1"), i)
+        for token, i in self.number.items():
+            self.longest_within.add_word(token.decode("latin-1"), i)
         self.longest_within.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.shorter: dict[int, int] = {}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         ranked = sorted(vocabulary.added, key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(map(regex.escape, ranked))})") if ranked else None
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merge the lowest-ranked pair of neighbours until none is left: what the pair table is filled from."""
-        parts = [self.number[data[i:i + 1]] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.vocabulary.merges.get(pair, len(self.lengths)) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == len(self.lengths):
-                break
-            at = ranks.index(best)
-            parts[at:at + 2] = [best]
-        return parts
+    def first_across(self, left: int, right: int) -> tuple[int, int] | None:
+        """The first two parts that merging joins across the border of two tokens, if any.
+
+        ``edges`` has the parts that stand at a token's left and right edge in turn while it is merged.  Of the two
+        parts beside the border the one with the earlier next merge grows, unless they are merged with each other before.
+        """
+        ends, begins, i, j = self.edges[left][1], self.edges[right][0], 0, 0
+        never = len(self.lengths)
+        while True:
+            across = self.vocabulary.merges.get((ends[i], begins[j]), never)
+            end = ends[i + 1] if i + 1 < len(ends) else never
+            begin = begins[j + 1] if j + 1 < len(begins) else never
+            if across < end and across <= begin:
+                return ends[i], begins[j]
+            if end == begin == never:
+                return None
+            if end <= begin:
+                i += 1
+            else:
+                j += 1
 
     def goes_with(self, left: int, right: int) -> bool:
         """Whether merging leaves the two tokens beside each other."""
         fits = self.pairs.get((left, right))
         if fits is None:
-            tokens = self.vocabulary.tokens
-            fits = self.pairs[left, right] = self.merged(tokens[left] + tokens[right]) == [left, right]
+            if len(self.pairs) > REMEMBERED_PAIRS:
+                self.pairs.clear()
+            fits = self.pairs[left, right] = self.first_across(left, right) is None
         return fits
 
     def next_shorter(self, token: int) -> int:
@@ -105,47 +134,50 @@ class Coder:
     def encode_piece(self, data: bytes) -> list[int]:
         """The tokens of one piece."""
         whole = self.number.get(data)
-        if whole is not None and self.merged(data) == [whole]:
+        if whole is not None:
             return [whole]
-        lengths, longest = self.lengths, [0] * len(data)
-        for end, token in self.longest_within.iter(data.decode("latin-1")):
-            longest[end + 1 - lengths[token]] = token
-        chosen: list[int] = []
-        closed, at, token = set(), 0, longest[0]
-        while at < len(data):
-            end = at + lengths[token]
-            if end not in closed and (not chosen or self.goes_with(chosen[-1], token)):
-                chosen.append(token)
-                at = end
-                token = longest[at] if at < len(data) else -1
-                continue
-            token = self.next_shorter(token)
+        text, fits = data.decode("latin-1"), self.goes_with
+        chosen = [token for _, token in self.longest_within.iter_long(text)]
+        wrong = next((i for i, pair in enumerate(zip(chosen, chosen[1:]), 1) if not fits(*pair)), None)
+        if wrong is None:
+            return chosen
+        lengths, closed = self.lengths, set()
+        token = self.next_shorter(chosen[wrong])
+        del chosen[wrong:]
+        at = sum(lengths[t] for t in chosen)
+        while True:
             while token < 0:
                 closed.add(at)
                 token = chosen.pop()
                 at -= lengths[token]
                 token = self.next_shorter(token)
-        return chosen
-
-    def forget(self) -> None:
-        """Free the pieces and pairs seen so far."""
-        self.known.clear()
-        self.pairs.clear()
-        pa.default_memory_pool().release_unused()
+            end = at + lengths[token]
+            if end in closed or chosen and not fits(chosen[-1], token):
+                token = self.next_shorter(token)
+                continue
+            chosen.append(token)
+            at = end
+            if at == len(data):
+                return chosen
+            token = next(self.longest_within.iter_long(text, at))[1]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces not known yet; the ones unused for longest are forgotten."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.before, self.known = self.known, {}
+        for piece in pieces.difference(self.known):
+            self.known[piece] = self.before.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known, parts = self.known, []
+        parts = []
         for i, part in enumerate(self.cut.split(text) if self.cut else [text]):
             if i % 2:
-                parts.append(np.array([self.vocabulary.added[part]], np.int32).tobytes())
+                parts.append(array("i", [self.vocabulary.added[part]]).tobytes())
                 continue
             pieces = PIECES.findall(part)
-            for piece in set(pieces).difference(known):
-                known[piece] = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
-            parts.extend(map(known.__getitem__, pieces))
+            self.learn(set(pieces))
+            parts.extend(map(self.known.__getitem__, pieces))
         return np.frombuffer(b"".join(parts), np.int32)
 
     @cached_property
@@ -181,7 +213,7 @@ def encode_text(vocabulary: Vocabulary, text: str | Column = "text") -> Column:
             ids = [coder.encode(t.as_py() or "") for t in texts]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
-        coder.forget()  # the worker goes on to other tasks
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return encode(text)
 

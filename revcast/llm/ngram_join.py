@@ -5,8 +5,9 @@ first.  A prefix that is longer by some tokens has to share as many more.  Each
 its expected candidates cost least: documents full of common tokens ask for several matches, others for one.
 
 Candidates meet at a hub, the most typical document that holds one of their prefix tokens, and are compared exactly
-there in blocks of bounded size.  Only links enough to connect a block leave it, so a large group of copies never
-turns into all of its pairs.
+there in blocks of bounded size.  Where more than a block meets, all are compared with the hub first, and only texts
+that this doesn't link go on to meet the others.  Only links enough to connect a block leave it, so a large group of
+copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcast.llm.components import connected_components
@@ -23,6 +24,8 @@ from revcast.llm.shingles import mix, shingle_sets
 from revcast.llm.storage import stored
 
 BLOCK_SHINGLES = 1 << 18
+BLOCK_ROWS = 1 << 11
+LEFT, BOTH, RIGHT = 0, 1, 2  # the side of a comparison on which a text stands
 MOST_MATCHES = 8
 COMPARE_COST = 4
 COLUMNS = 2048
@@ -98,15 +101,41 @@ def _prefixes(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
     return chosen.select("id", "size", "alone", "own.*").where(F.size("prefix") > 0)
 
 
-def _meetings(prefixes: DataFrame) -> DataFrame:
-    """The blocks in which each document is compared: ``id, matches, prefix, meetings``."""
+def _last_block() -> Column:
+    """The number of a group's last block, so that a block has a bounded number of rows and of shingles."""
+    return F.floor(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).alias("last")
+
+
+def _members(prefixes: DataFrame) -> DataFrame:
+    """The documents that meet at each hub, dealt out to its blocks: ``hub, id, size, last, part``."""
     posted = prefixes.select("id", "size", "alone", F.explode("prefix").alias("token"))
     hubs = posted.groupBy("token").agg(F.min(F.struct("alone", "id")).alias("hub"), F.count("*").alias("posted")).where("posted > 1")
     members = stored(posted.join(hubs, "token").select(F.col("hub.id").alias("hub"), "id", "size").distinct(), "hubs")
-    blocks = members.groupBy("hub").agg(F.floor(F.sum("size") / BLOCK_SHINGLES).alias("last"), F.count("*").alias("members")).where("members > 1")
-    own = members.join(blocks, "hub").withColumn("part", F.pmod(F.xxhash64("id"), F.col("last") + 1))
-    meeting = F.struct("hub", "part", "last")
-    return prefixes.select("id", "matches", "prefix").join(own.groupBy("id").agg(F.collect_list(meeting).alias("meetings")), "id")
+    blocks = members.groupBy("hub").agg(_last_block(), F.count("*").alias("members")).where("members > 1")
+    return members.join(blocks.drop("members"), "hub").withColumn("part", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+
+
+def _first_places(members: DataFrame) -> DataFrame:
+    """Where texts are compared first: ``hub, one, other, side, id``.
+
+    Hubs of one block compare all with all.  At larger ones every text is compared with the hub's own document only.
+    """
+    each = F.explode(F.sequence(F.lit(0), F.col("last")))
+    small = members.where("last = 0").select("hub", F.lit(0).alias("one"), F.lit(0).alias("other"), F.lit(BOTH).alias("side"), "id")
+    large = members.where("last > 0")
+    centres = large.where("id = hub").select("hub", each.alias("one"), F.lit(-1), F.lit(LEFT), "id")
+    return small.union(centres).union(large.where("id <> hub").select("hub", "part", F.lit(-1), F.lit(RIGHT), "id"))
+
+
+def _other_places(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Where texts that ``links`` don't connect with a larger hub's document are compared with the hub's other ones."""
+    others = members.where("last > 0 and id <> hub")
+    apart = stored(others.join(links.select(F.col("a").alias("id"), F.col("b").alias("hub")), ["hub", "id"], "left_anti"), "apart")
+    sizes = apart.groupBy("hub").agg(_last_block().alias("most"))
+    left, right = apart.join(sizes, "hub"), others.join(sizes, "hub")
+    own = F.pmod(F.xxhash64(F.lit("apart"), "id"), F.col("most") + 1)
+    left = left.select("hub", own.alias("one"), F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other"), F.lit(LEFT).alias("side"), "id")
+    return left.union(right.select("hub", F.explode(F.sequence(F.lit(0), F.col("most"))), "part", F.lit(RIGHT), "id"))
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -166,20 +195,27 @@ def near_duplicates(
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sets = stored(_shingled(texts, width, least), "shingles")
-    meetings = stored(_meetings(stored(_prefixes(sets.where("id is not null"), least), "prefixes")), "meetings")
+    prefixes = stored(_prefixes(sets.where("id is not null"), least), "prefixes")
+    members = stored(_members(prefixes), "members")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, parts = table["id"].to_numpy(), table["part"].to_numpy()
+        table = table.sort_by("side")  # a hub's own document comes first, so the others are linked to it
+        ids, sides = table["id"].to_numpy(), table["side"].to_numpy()
         sets = [s for chunk in table["text"].chunks for s in shingle_sets(chunk, width)]
         prefixes = [np.array(p, np.int64) for p in table["prefix"].to_pylist()]
-        ends = np.flatnonzero(parts == table["one"][0].as_py()), np.flatnonzero(parts == table["other"][0].as_py())
+        ends = np.flatnonzero(sides != RIGHT), np.flatnonzero(sides != LEFT)
         pairs = list(linked(sets, prefixes, table["matches"].to_numpy(), *ends, least))
         return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
-    met = texts.join(meetings, "id").select("id", "text", "matches", "prefix", F.explode("meetings").alias("at"))
-    met = met.select("id", "text", "matches", "prefix", "at.*").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("last"))))
-    met = met.withColumn("one", F.least("part", "with")).withColumn("other", F.greatest("part", "with"))
-    links = met.drop("with", "last").groupBy("hub", "one", "other").applyInArrow(compare, "a bigint, b bigint")
+    def links_at(places: DataFrame) -> DataFrame:
+        lists = places.groupBy("id").agg(F.collect_list(F.struct("hub", "one", "other", "side")).alias("places"))
+        own = stored(prefixes.select("id", "matches", "prefix").join(lists, "id"), "places")
+        met = texts.join(own, "id").select("id", "text", "matches", "prefix", F.explode("places").alias("at")).select("id", "text", "matches", "prefix", "at.*")
+        return stored(met.groupBy("hub", "one", "other").applyInArrow(compare, "a bigint, b bigint"), "links")
+
+    links = links_at(_first_places(members))
+    if not members.where("last > 0").isEmpty():
+        links = links.union(links_at(_other_places(members, links)))
     groups = connected_components(links)
 
     named = sets.select("id", "size", "signature")

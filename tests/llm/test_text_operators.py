@@ -224,3 +224,21 @@ def test_empty_tables(spark):
         url_filter.judge_urls(spark.createDataFrame([], "page_id int, url string, html string"), []),
     ]
     assert [r.where(F.lit(True)).count() for r in results] == [0] * len(results)
+
+
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    """More texts than a block holds: near copies of one text, others that only share their middle, and chains of both."""
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 20)
+    long = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*long[:i], f"x{i % 7}", *long[i + 1:]]) for i in range(0, 60, 2)]
+    texts += [" ".join([*long[:50 - i % 9], *(f"y{j}" for j in range(10 + i % 9))]) for i in range(40)]
+    texts += [f"left{i % 8} mid b c right{i % 9}" for i in range(150)]
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for _ in range(9):
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 5 * len(one & other) >= 4 * len(one | other):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4), 3, (4, 5))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
