@@ -15,7 +15,7 @@ from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.silver import FLATTEN_DAILY_SQL, FLATTEN_HOURLY_SQL
 from revcast.session import run_clock, run_dir
-from revcast.sources.tables import write_table
+from revcast.sources.tables import read_table, write_table
 
 
 def _block_problem(block: str, fields: list[str]) -> Column:
@@ -222,7 +222,7 @@ def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_table_in_place(spark: SparkSession, table: str) -> DataFrame:
     """Repair a stored silver hourly table at ``table`` and overwrite it with the repaired rows."""
-    return write_table(repair_hourly(spark.read.parquet(table)), table)
+    return write_table(repair_hourly(read_table(spark, table)), table)
 
 
 def repair_hourly_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -146,7 +146,17 @@ def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime
 
 def store_newest_hourly(bronze: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
     """Write the newest bronze hourly revisions, which an upsert reads twice."""
-    return write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly")
+    return write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly", HOURLY_KEYS)
+
+
+def store_upsert(stored: DataFrame, newest: DataFrame, keys: tuple[str, str], path: str) -> DataFrame:
+    """Upsert ``newest`` into a stored silver table and write it as the next version of the table at ``path``.
+
+    The table is in buckets by its keys, so neither the match nor the write shuffles the stored rows.  The new rows are
+    dealt out by bucket, which gives each bucket one more file at most.
+    """
+    buckets = int(newest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_table(upsert(stored, newest.repartition(buckets, *keys), keys), path, keys)
 
 
 def store_refresh_hourly(bronze: DataFrame, store: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
@@ -156,15 +166,13 @@ def store_refresh_hourly(bronze: DataFrame, store: DataFrame, out_dir: str, at:
     twice, so they are stored first (which also cuts the lineage).
     """
     source = store_newest_hourly(bronze, out_dir, at)
-    return write_table(upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS),
-                       f"{out_dir}/silver_hourly")
+    return store_upsert(store.select(*schemas.SILVER_HOURLY_COLUMNS), source, HOURLY_KEYS, f"{out_dir}/silver_hourly")
 
 
 def store_refresh_daily(bronze: DataFrame, store: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
     """Write the newest bronze daily rows once, then the upserted table; return the table."""
-    source = write_table(newest_daily(flatten_daily_rows(bronze), at), f"{out_dir}/_newest_daily")
-    return write_table(upsert(store.select(*schemas.SILVER_DAILY_COLUMNS), source, DAILY_KEYS),
-                       f"{out_dir}/silver_daily")
+    source = write_table(newest_daily(flatten_daily_rows(bronze), at), f"{out_dir}/_newest_daily", DAILY_KEYS)
+    return store_upsert(store.select(*schemas.SILVER_DAILY_COLUMNS), source, DAILY_KEYS, f"{out_dir}/silver_daily")
 
 
 def silver_hourly_refresh(

@@ -138,9 +138,10 @@ def test_growth_over_daily_loads(spark, days, hourly_rows, gold_days):
 
 def test_repair_in_place_overwrites_the_table_it_reads(spark, scratch):
     from revcast.plans import quality
+    from revcast.sources.tables import read_table
 
     path = f"{scratch}/silver_hourly"
     row = (None, dt.datetime(2025, 1, 1), 1.0, 1, 0.0, 1, 1, True, True, "2025-01-01T06:00:00", AT, AT)
     spark.createDataFrame([row, row, ("x",) + row[1:]], schemas.SILVER_HOURLY).write.parquet(path)
     assert quality.repair_table_in_place(spark, path).count() == 2
-    assert spark.read.parquet(path).count() == 2
+    assert read_table(spark, path).count() == 2

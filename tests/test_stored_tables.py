@@ -12,11 +12,14 @@ from table_checks import spark_rows, tables
 
 from revcast import schemas
 from revcast.functions.responses import is_json
+from revcast.operators.merge import upsert
 from revcast.plans import inputs, operations, silver
-from revcast.sources.tables import read_table, write_table
+from revcast.sources.tables import read_table, read_versions, removable, write_table
+from revcast.streaming import silver_stream
 from revcast.streaming.bronze_stream import start_bronze_stream
 
 AT = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+CLOCK = ("silver_processing_timestamp",)
 
 
 @pytest.mark.parametrize("refresh, name, schema", [
@@ -78,3 +81,72 @@ def test_stream_loads_a_file_with_an_old_time(spark, scratch):
             os.utime(f"{landing}/{i}/a.json", (1_500_000_000, 1_500_000_000))
         start_bronze_stream(spark, landing, bronze, f"{scratch}/progress", scratch).awaitTermination()
         assert spark.read.parquet(bronze).count() == i + 1
+
+
+def _unfinish(path: str, number: int) -> None:
+    """Turn a version that the test wrote into one whose write was stopped before its end."""
+    folder = next(n for n in os.listdir(path) if n.startswith(f"version.{number:06d}"))
+    os.remove(f"{path}/{folder}/_SUCCESS")
+
+
+@pytest.mark.parametrize("keys", [(), ("id",)])
+def test_a_stop_at_any_moment_leaves_a_whole_table(spark, scratch, keys):
+    path, schema = f"{scratch}/table", spark.range(1).schema
+    assert read_table(spark, path, schema).count() == 0
+    write_table(spark.range(3), path, keys)
+    _unfinish(path, 1)  # stopped during the first write
+    assert read_table(spark, path, schema).count() == 0
+    write_table(spark.range(4), path, keys)
+    write_table(read_table(spark, path).union(spark.range(10, 12)), path, keys)
+    assert read_table(spark, path).count() == 6
+    _unfinish(path, 2)  # stopped while the second version was written from the first
+    assert read_table(spark, path, schema).count() == 4
+    with pytest.raises(ValueError, match="no version 2"):
+        read_table(spark, path, version=2)
+    write_table(read_table(spark, path).union(spark.range(10, 12)), path, keys)
+    assert read_table(spark, path).count() == 6 and read_table(spark, path, version=1).count() == 4
+    assert read_versions(spark, path, 2).groupBy("version").count().orderBy("version").collect() == [(1, 4), (2, 6)]
+    assert len(removable(spark, path, keep=2)) == 2 and len(removable(spark, path, keep=1)) == 3
+
+
+def test_plain_files_are_a_table(spark, scratch):
+    path = f"{scratch}/plain"
+    spark.range(3).write.parquet(path)
+    assert read_table(spark, path).count() == 3
+    assert write_table(read_table(spark, path).limit(1), path).count() == read_table(spark, path).count() == 1
+
+
+def test_upsert_does_not_shuffle_the_stored_table(spark, scratch):
+    bronze = inputs.bronze(spark, tables("sf0.001"))
+    path = f"{scratch}/silver_hourly"
+    plain = silver.store_refresh_hourly(bronze, read_table(spark, path, schemas.SILVER_HOURLY), scratch, AT)
+    stored, newest = read_table(spark, path), read_table(spark, f"{scratch}/_newest_hourly")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        kept = upsert(stored, newest.where("load_timestamp < '2025-01-01'"), silver.HOURLY_KEYS)
+        assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.where("location is not null").count() == plain.where("location is not null").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stopped_stream_batch_is_finished_on_replay(spark, scratch):
+    bronze = inputs.bronze(spark, tables("sf0.001"))
+    early, late = bronze.where("load_timestamp < '2025-01-01'"), bronze.where("load_timestamp >= '2025-01-01'")
+    empty = spark.createDataFrame([], schemas.SILVER_DAILY)
+    wanted = None
+    for stopped in (False, True):
+        table, staging = f"{scratch}/silver{stopped}", f"{scratch}/progress{stopped}"
+        silver_stream.init_table(empty, table, silver_stream.DAILY)
+        sink = silver_stream.upsert_batch(table, silver_stream.DAILY, staging)
+        sink(early, 0)
+        sink(late, 1)
+        if stopped:  # as if the process had ended after removing one month of the table and before storing it anew
+            month = next(n for n in sorted(os.listdir(table), reverse=True) if n.startswith("_date=20"))
+            os.rename(f"{table}/{month}", f"{scratch}/gone")
+            assert spark_rows(silver_stream.read_table(spark, table, silver_stream.DAILY), drop=CLOCK) != wanted
+            sink(late, 1)
+        rows = sorted(spark_rows(silver_stream.read_table(spark, table, silver_stream.DAILY), drop=CLOCK), key=str)
+        wanted = wanted or rows
+        assert rows == wanted
