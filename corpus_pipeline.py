@@ -6,7 +6,7 @@ the columns of ``documents``; ``run`` stores every stage's result and reads it a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm import bpe, exact_dedup, mixing, ngram_join, toxicity
@@ -25,25 +25,31 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Keep one row of each group of equal texts: the newest document's, and of its repeated rows the first in order."""
     groups = stored(exact_dedup.copy_groups(docs), "copies")
     dropped = groups.where("not kept").select(F.col("doc_id").alias("of"), F.col("text_sha256").alias("copy")).distinct()
-    marked = docs.withColumn("text_sha256", F.lower(F.hex(exact_dedup.text_digest("text"))))
+    marked = docs.select(_row(), "doc_id", F.lower(F.hex(exact_dedup.text_digest("text"))).alias("text_sha256"))
     rest = marked.join(dropped, (F.col("text_sha256") == F.col("copy")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
     repeated = groups.where("kept and group_size > 1").groupBy("text_sha256").count().where("count > 1")
     repeated = stored(repeated.select("text_sha256"), "repeated-rows")
     if repeated.isEmpty():
-        return rest.select(docs.columns)
-    single = rest.join(repeated, "text_sha256", "left_anti").select(docs.columns)
-    first = rest.join(repeated, "text_sha256", "left_semi").groupBy("text_sha256").agg(F.min(F.struct(*docs.columns)).alias("row"))
+        return rest.select("row.*")
+    single = rest.join(repeated, "text_sha256", "left_anti").select("row.*")
+    first = rest.join(repeated, "text_sha256", "left_semi").groupBy("text_sha256").agg(F.min("row").alias("row"))
     return single.unionByName(first.select("row.*"))
 
 
+def _row() -> Column:
+    """A whole document in one column, so that its own columns can't clash with those that a stage adds."""
+    return F.struct("*").alias("row")
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Add ``key``, which tells different texts apart: the row's id, or a hash of the text where the id is null or shared."""
+    """``row, text, key``; the key tells texts apart: the row's id, or a hash of the text where the id is null or shared."""
     shared = docs.groupBy(F.col("doc_id").alias("of")).count().where("of is null or count > 1")
     shared = stored(shared.select("of", F.lit(True).alias("shared")), "shared-ids")
     if shared.isEmpty():
-        return docs.withColumn("key", F.col("doc_id"))
+        return docs.select(_row(), "text", F.col("doc_id").alias("key"))
     key = F.when(F.col("shared"), F.shiftrightunsigned(F.xxhash64("text"), 1)).otherwise(F.col("doc_id"))
-    return docs.join(shared, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(*docs.columns, key.alias("key"))
+    rows = docs.select(_row(), "doc_id", "text")
+    return rows.join(shared, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("row", "text", key.alias("key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     keyed = _with_key(docs)
     groups = ngram_join.near_duplicates(keyed, width=5, least=(4, 5), id_col="key")
     dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
+    return keyed.join(dropped, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,8 +67,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     plan = mixing.mix(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max(copies).alias("copies")).where("copies > 0")
-    mixed = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("of")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = docs.select(_row(), "doc_id").join(plan, F.col("doc_id").eqNullSafe(F.col("of")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
