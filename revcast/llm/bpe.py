@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE cuts a text into pieces that are encoded one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_PIECES = 150_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 50_000
+REMEMBERED_PAIRS = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -86,7 +86,7 @@ class Coder:
         for token, i in self.number.items():
             self.longest_within.add_word(token.decode("latin-1"), i)
         self.longest_within.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.shorter: dict[int, int] = {}
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
@@ -116,11 +116,12 @@ class Coder:
 
     def goes_with(self, left: int, right: int) -> bool:
         """Whether merging leaves the two tokens beside each other."""
-        fits = self.pairs.get((left, right))
+        pair = left << 32 | right
+        fits = self.pairs.get(pair)
         if fits is None:
             if len(self.pairs) > REMEMBERED_PAIRS:
                 self.pairs.clear()
-            fits = self.pairs[left, right] = self.first_across(left, right) is None
+            fits = self.pairs[pair] = self.first_across(left, right) is None
         return fits
 
     def next_shorter(self, token: int) -> int:
