@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE cuts a text into pieces that are encoded one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_PIECES = 50_000
+REMEMBERED_PIECES = 75_000
 REMEMBERED_PAIRS = 200_000
 
 
@@ -57,9 +57,22 @@ class Vocabulary:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"])
         return cls(tokens, {(ids[a], ids[b]): ids[a + b] for a, b in pairs}, added)
 
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens' bytes in one run, and where each begins."""
+        ends = np.cumsum([0, *map(len, self.tokens)])
+        return np.frombuffer(b"".join(self.tokens), np.uint8), ends
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of a token sequence."""
+        data, begins = self.table
+        lengths = begins[ids + 1] - begins[ids]
+        shift = begins[ids] - np.cumsum(lengths) + lengths
+        return data[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes()
+
 
 class Coder:
-    """Encodes and decodes with one vocabulary; built once in each Python worker.
+    """Encodes with one vocabulary; built once in each Python worker.
 
     A merged token's id is its rank: what is merged earlier has the smaller one.
     """
@@ -181,19 +194,6 @@ class Coder:
             parts.extend(map(self.known.__getitem__, pieces))
         return np.frombuffer(b"".join(parts), np.int32)
 
-    @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens' bytes in one run, and where each begins."""
-        ends = np.cumsum([0, *self.lengths])
-        return np.frombuffer(b"".join(self.vocabulary.tokens), np.uint8), ends
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of a token sequence."""
-        data, begins = self.table
-        lengths = begins[ids + 1] - begins[ids]
-        shift = begins[ids] - np.cumsum(lengths) + lengths
-        return data[np.arange(lengths.sum()) + np.repeat(shift, lengths)].tobytes()
-
 
 _coders: dict[str, Coder] = {}
 
@@ -224,8 +224,7 @@ def decode_tokens(vocabulary: Vocabulary, tokens: str | Column = "tokens") -> Co
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        coder = _coder(vocabulary)
-        return pa.array([coder.decode(s.values.to_numpy()).decode("utf-8", "replace") for s in sequences], pa.string())
+        return pa.array([vocabulary.decode(s.values.to_numpy()).decode("utf-8", "replace") for s in sequences], pa.string())
 
     # The built-in around the tokens also keeps Spark from running the encoder again within the decoder's own chain.
     return decode(F.coalesce(tokens, F.array().cast("array<int>")))
