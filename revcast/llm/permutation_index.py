@@ -69,18 +69,19 @@ def nearest(
     ``score`` is the inner product in double precision; ties go to the smaller id.  A query is never its own
     neighbour.  The pivots are ``pivots`` distinct vectors chosen by hash; every vector is indexed by its ``order``
     nearest ones.  In each block the ``share`` of vectors ranked first, and 40 ``k`` at least, is compared exactly.
-    Vectors that are null, zero, not finite or of another length than the pivots take no part; an empty table gives
-    an empty result.  Blocks of both sides have a bounded number of rows, whatever the number of equal vectors.
+    Vectors that are null, zero, not finite or of another length than most take no part; an empty table gives an empty
+    result.  Blocks of both sides have a bounded number of rows, whatever the number of equal vectors.
     """
     def table(df: DataFrame) -> DataFrame:
         return df.where(usable(vector_col)).select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
 
     known = table(vectors)
-    chosen = [r.vector for r in known.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots).collect()]
-    size = len(chosen[0]) if chosen else 0
-    base = _unit(np.array([v for v in chosen if len(v) == size], np.float64).reshape(-1, max(size, 1))) if chosen else np.empty((0, 1))
+    commonest = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size, rows = commonest or (0, 0)
     known, asked = (df.where(F.size("vector") == size) for df in (known, table(queries)))
-    blocks, groups = known.count() // BLOCK_ROWS + 1, asked.count() // QUERY_ROWS + 1
+    chosen = [r.vector for r in known.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots).collect()]
+    base = _unit(np.array(chosen, np.float64)) if chosen else np.empty((0, 1))
+    blocks, groups = rows // BLOCK_ROWS + 1, asked.count() // QUERY_ROWS + 1
 
     def search(own: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[list[np.ndarray]] = [[], [], []]

@@ -219,14 +219,16 @@ def disclosing_terms(texts: DataFrame, counts: DataFrame, total: int, chance: fl
     """Pairs ``group, term`` in which the term discloses at least ``threshold`` of the information of the group's entities.
 
     The information of an entity is -log p(entity) over documents; a term discloses its pointwise mutual information
-    with it.  A pair counts when its texts would meet by chance with a probability of ``chance`` at most.  Copies of
-    one text are one text there, so they prove nothing, and a rare term needs few texts to show a rare entity.
+    with it.  A pair counts when two texts at least hold both, and when the probability that any of the corpus's terms
+    would meet the entity in so many texts by chance is ``chance`` at most.  Copies of one text are one text there, so
+    they prove nothing, and a rare term needs few texts to show a rare entity.
     """
+    permitted = math.log(chance / max(1, counts.count()))
     pairs = _together(texts, counts, total, threshold).join(counts, "term")
     information = F.greatest(F.lit(math.log(total)) - F.log("holding"), F.lit(1e-9))
     disclosed = 1 + F.log(F.col("together") / F.col("documents")) / information
-    certain = chance_of(F.col("texts"), F.col("documents") - F.col("together"), F.col("holding") / total) <= math.log(chance)
-    return pairs.where((disclosed >= threshold) & certain).select("group", "term")
+    certain = chance_of(F.col("texts"), F.col("documents") - F.col("together"), F.col("holding") / total) <= permitted
+    return pairs.where((F.col("texts") > 1) & (disclosed >= threshold) & certain).select("group", "term")
 
 
 def find_personal_data(

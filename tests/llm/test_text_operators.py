@@ -188,7 +188,7 @@ def test_terms_of_rare_entities_and_repeated_signatures(spark):
     texts += [f"yours says asks about {i}" for i in range(200)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.terms} for r in personal_data.find_personal_data(df).collect()}
-    assert {i: t for i, t in got.items() if t} == {i: {"quimby"} for i in range(8)} | {8: {"plover"}, 9: {"plover"}, 10: {"wibble"}}
+    assert {i: t for i, t in got.items() if t} == {i: {"quimby"} for i in range(8)} | {8: {"plover"}, 9: {"plover"}}
 
 
 def test_terms_far_from_their_entity(spark):
@@ -200,6 +200,33 @@ def test_terms_far_from_their_entity(spark):
     assert {i: t for i, t in got.items() if t} == {i: ["quimby", "Quimby"] for i in range(3)}
 
 
+def test_no_terms_in_random_texts(spark):
+    """Words that meet an address by chance, most of them in one text only, disclose nothing; a planted one does."""
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = ["".join(draw.choices(letters, k=6)) for _ in range(4000)]
+    # Made-up addresses: each stands in one to three of the texts.
+    texts = [" ".join(draw.choices(vocabulary, k=30)) + (f" {letters[i % 26]}{i % 40}@mail.example.com" if i < 90 else "") for i in range(1500)]
+    texts += [f"{draw.choice(vocabulary)} grobnik pat@mail.example.com {draw.choice(vocabulary)}" for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.terms} for r in personal_data.find_personal_data(df).collect()}
+    assert {i: t for i, t in got.items() if t} == {1500: {"grobnik"}, 1501: {"grobnik"}}
+
+
+def test_nearest_vectors_against_all_scores(spark):
+    """Ranks, scores and ties equal a full comparison in a small table, beside vectors of other lengths and unusable ones."""
+    draw = random.Random(6)
+    vectors = [[float(draw.randint(-3, 3)) for _ in range(7)] + [1.0] for _ in range(200)]
+    odd = [None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0, 3.0]]
+    df = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id bigint, embedding array<double>").withColumn("vector", F.lit(1)).withColumn("block", F.lit(2))
+    table, expected = np.array(vectors), []
+    for query in range(0, 200, 20):
+        scores = table @ table[query]
+        order = [int(i) for i in np.lexsort((np.arange(200), -scores)) if i != query][:20]
+        expected += [(query, rank, i, float(scores[i])) for rank, i in enumerate(order, 1)]
+    assert [tuple(r) for r in permutation_index.nearest(df, df.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()] == expected
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(2)
     alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "ghijkl"}
