@@ -129,7 +129,16 @@ def gold_daily(hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     so an invalid humidity is still averaged and rain in an invalid
     temperature hour is lost.
     """
-    daily = daily_summary(rules.keep_valid(hourly, ("is_valid_temperature",)))
+    return gold_from_daily(valid_days(hourly), at)
+
+
+def valid_days(hourly: DataFrame) -> DataFrame:
+    """The daily statistics of hours with a valid temperature, on which the gold daily table is built."""
+    return daily_summary(rules.keep_valid(hourly, ("is_valid_temperature",)))
+
+
+def gold_from_daily(daily: DataFrame, at: _dt.datetime) -> DataFrame:
+    """The gold daily table from daily statistics, which may come from hours or from stored gold rows."""
     out = stamp(with_business_flags(with_trends(daily)), "gold_processing_timestamp", at)
     return out.select(*GOLD_DAILY_COLUMNS)
 

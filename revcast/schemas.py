@@ -49,6 +49,9 @@ BRONZE = StructType([
     _f("metadata", METADATA), _f("raw_data", RESPONSE),
 ])
 
+#: The day folder a document was landed in, as YYYYMMDD; bronze is partitioned by it.
+LANDING_DAY = "landing_day"
+
 SILVER_HOURLY = StructType([
     _f("location", StringType()), _f("observation_timestamp", TimestampNTZType()),
     _f("temperature_fahrenheit", DoubleType()), _f("humidity_percent", LongType()),
