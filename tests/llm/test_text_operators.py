@@ -119,6 +119,26 @@ def test_mix_meets_targets(documents, rows):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix(documents.repartition(3)).collect()))
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 10, "b": 1000, "c": 500}, {"a": 1, "b": 2, "c": 4000, "d": 3, "é": 900, None: 70}, {"B": 5, "a": 5, None: 5}, {"a": 0, "b": 9}, {"a": 7},
+])
+def test_source_targets_by_repeated_sharing(spark, sizes):
+    """Share by weight, fix the sources above three times their size at that, and share the rest again until none is above."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+    fixed: dict[str | None, float] = {}
+    while True:
+        open_ones = [n for n in names if n not in fixed]
+        left, total = sum(sizes.values()) - sum(fixed.values()), sum(weight[n] for n in open_ones)
+        shares = {n: left * weight[n] / total for n in open_ones}
+        above = {n: 3.0 * sizes[n] for n in open_ones if shares[n] > 3 * sizes[n]}
+        if not above:
+            break
+        fixed |= above
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size bigint"))
+    assert {r.source: r.target for r in got.collect()} == pytest.approx(fixed | shares)
+
+
 def test_tokens_equal_the_tokenizers_library(spark, documents, rows):
     from tokenizers import Tokenizer
 
