@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -93,31 +95,49 @@ def sorted_groups(strings: list[tuple[bytes, object]], depth: int = 0) -> Iterat
 
     Multikey quicksort, four bytes at a time, goes down to ``SHALLOW`` bytes; what is still together goes into a trie.
     """
-    if len(strings) == 1:
-        yield [strings[0][1]]
-    elif depth >= SHALLOW:
-        yield from _blind_trie(strings, depth)
-    elif strings:
-        pivot = strings[len(strings) // 2][0][depth:depth + 4]
-        less, same, more = [], [], []
-        for pair in strings:
-            part = pair[0][depth:depth + 4]
-            (same if part == pivot else less if part < pivot else more).append(pair)
-        yield from sorted_groups(less, depth)
-        yield from sorted_groups(same, depth + 4)
-        yield from sorted_groups(more, depth)
-
-
-def first_holders(contents: dict[bytes, int]) -> dict[bytes, np.ndarray]:
-    """For each piece the smallest id among the pieces that hold each of its strings; ``contents`` has each piece's own."""
-    first = {c: np.full(len(c) - LENGTH + 1, own, np.int64) for c, own in contents.items()}
-    suffixes = [(c[i:i + LENGTH], (c, i)) for c in contents for i in range(len(c) - LENGTH + 1)]
-    for group in sorted_groups(suffixes):
-        if len(group) > 1:
-            low = min(contents[c] for c, _ in group)
-            for c, i in group:
-                first[c][i] = low
-    return first
+    waiting = [(strings, depth)]
+    while waiting:
+        strings, depth = waiting.pop()
+        if len(strings) == 1:
+            yield [strings[0][1]]
+        elif depth >= SHALLOW:
+            yield from _blind_trie(strings, depth)
+        elif strings:
+            end = depth + 4
+            pivot = strings[len(strings) // 2][0][depth:end]
+            less, same, more = [], [], []
+            for pair in strings:
+                part = pair[0][depth:end]
+                (same if part == pivot else less if part < pivot else more).append(pair)
+            waiting += [(more, depth), (same, end), (less, depth)]
+
+
+def repeated_runs(contents: dict[bytes, tuple[int, int]]) -> Iterator[tuple[bytes, int, int]]:
+    """Runs of strings that a piece with a smaller id has too: (piece, first string, end of the last one's bytes).
+
+    ``contents`` has the smallest id of each piece and its anchor's place.  Equal strings hold the anchor at the same
+    place, so only those are sorted together.
+    """
+    aligned, repeated = defaultdict(list), defaultdict(list)
+    for content, (_, place) in contents.items():
+        for i in range(len(content) - LENGTH + 1):
+            aligned[place - i].append((content[i:i + LENGTH], (content, i)))
+    for strings in aligned.values():
+        for group in sorted_groups(strings) if len(strings) > 1 else ():
+            if len(group) > 1:
+                low = min(contents[c][0] for c, _ in group)
+                for content, i in group:
+                    if contents[content][0] > low:
+                        repeated[content].append(i)
+    for content, places in repeated.items():
+        places.sort()
+        begin = last = places[0]
+        for i in places[1:]:
+            if i > last + 1:
+                yield content, begin, last + LENGTH
+                begin = i
+            last = i
+        yield content, begin, last + LENGTH
 
 
 def _rows(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
@@ -130,6 +150,11 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
     yield from ((int(keys[a]), int(a), int(b)) for a, b in zip(begins, np.append(begins[1:], len(keys)) if len(keys) else []))
 
 
+def _in_row(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes of keys together with their rows, to look keys up in the rows' own lists in one go."""
+    return mix(keys.astype(np.uint64) + mix(rows.astype(np.uint64) + np.uint64(1)))
+
+
 def _by_id(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row per id with its list of values; ``values`` may have several columns."""
     order = np.argsort(ids, kind="stable")
@@ -143,7 +168,10 @@ FOUND_ROW = "id bigint, found array<bigint>"
 
 
 def _pack(bucket: np.ndarray, done: bool, ids: np.ndarray, values: np.ndarray, contents: list[bytes] | None = None) -> pa.RecordBatch:
-    """Entries packed by bucket, so that a shuffle moves a few long rows."""
+    """Entries packed by bucket, so that a shuffle moves a few long rows.
+
+    Entries that are done need not meet others.  They go by document, so those of a frequent passage spread over all tasks.
+    """
     order = np.lexsort((ids, bucket))
     bucket, ids, values = bucket[order], ids[order], values[order]
     join = (lambda a, b: b"".join(contents[i] for i in order[a:b])) if contents else (lambda a, b: None)
@@ -172,17 +200,18 @@ def shared_anchors(texts: DataFrame, bits: int) -> DataFrame:
             yield _pack(bucket[lead], False, own[lead], low[lead])
             several = ~lead
             several[:-1] |= ~lead[1:]
-            yield _pack(bucket[several], True, own[several], low[several])
+            own, bucket, low = own[several], bucket[several], low[several]
+            yield _pack(own % (1 << bits), True, own, bucket << 32 | low)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for row in (r for b in batches for r in b.to_pylist()):
-            own, key = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["values"], np.uint32).astype(np.int64) | (row["bucket"] << 32)
+            own = np.frombuffer(row["ids"], np.int64)
             if row["done"]:
-                yield _by_id(own, key)
+                yield _by_id(own, np.frombuffer(row["values"], np.int64))
             else:
                 ids.append(own)
-                keys.append(key)
+                keys.append(np.frombuffer(row["values"], np.uint32).astype(np.int64) | (row["bucket"] << 32))
         own, key = np.concatenate(ids), np.concatenate(keys)
         order = np.lexsort((own, key))
         own, key = own[order], key[order]
@@ -197,45 +226,56 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, bits: int) -> DataFrame
     """The strings of each text that a text with a smaller id has: ``id, found`` with begins and ends in turn."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, known, held = batch.column(0).to_numpy(), batch.column(2), defaultdict(list)
+            ids, known = batch.column(0).to_numpy(), batch.column(2)
+            entries, numbers, same = [np.empty((0, 5), np.int64)], {}, []
             for first, offsets, data in slices(batch.column(1)):
                 row, start, count, place, anchor = pieces(offsets, data)
                 key = (anchor >> np.uint64(64 - bits)).astype(np.int64) << 32 | anchor.astype(np.uint32)
-                for i, a, b in _runs(row):
-                    for j in a + np.flatnonzero(np.isin(key[a:b], known[first + i].values.to_numpy())):
-                        content = data[start[j]:start[j] + count[j] + LENGTH - 1].tobytes()
-                        held[content].append((int(key[j]) >> 32, int(ids[first + i]), int(start[j] - offsets[i]), int(count[j]), int(place[j] - start[j])))
-            lowest = {content: min(e[1] for e in entries) for content, entries in held.items()}
+                lists = known.slice(first, len(offsets) - 1)
+                shared = np.isin(_in_row(key, row), _in_row(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())))
+                row, start, count, place, key = (x[shared] for x in (row, start, count, place, key))
+                entries.append(np.stack([key >> 32, ids[first + row], start - offsets[row], count, place - start], 1))
+                data = data.tobytes()
+                ends = start + count + LENGTH - 1
+                same.append(np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip(start.tolist(), ends.tolist())], np.int64))
+            table, contents = np.concatenate(entries), list(numbers)
+            same = np.concatenate(same) if same else np.empty(0, np.int64)
+            lowest = np.full(len(numbers), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, same, table[:, 1])
+            later = table[:, 1] > lowest[same]
             for done in (False, True):
-                chosen = [(c, e) for c, entries in held.items() for e in entries if (e[1] > lowest[c]) == done]
-                table = np.array([e for _, e in chosen], np.int64).reshape(-1, 5)
-                yield _pack(table[:, 0], done, table[:, 1], table[:, 2:].astype(np.int32), None if done else [c for c, _ in chosen])
+                chosen = table[later == done]
+                yield _pack(chosen[:, 1] % (1 << bits) if done else chosen[:, 0], done, chosen[:, 1], chosen[:, 2:].astype(np.int32), None if done else [contents[i] for i in same[~later]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (dict(zip(PACKED, (v.as_py() for v in row))) for b in batches for row in zip(*b.columns))
+        for _, bucket in groupby(rows, itemgetter("bucket")):
+            yield from meet(bucket)
+
+    def meet(bucket: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         held, groups = defaultdict(list), defaultdict(dict)
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in bucket:
             ids, values = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["values"], np.int32).reshape(-1, 3)
             if row["done"]:
                 yield _by_id(ids, np.stack([values[:, 0], values[:, 0] + values[:, 1] + LENGTH - 1], 1).astype(np.int64))
                 continue
-            at = 0
+            at, contents = 0, row["contents"]
             for own, (start, count, place) in zip(ids.tolist(), values.tolist()):
-                content = row["contents"][at:at + count + LENGTH - 1]
+                content = contents[at:at + count + LENGTH - 1]
                 at += len(content)
                 held[content].append((own, start))
                 group = groups[content[place:place + GRAM]]
-                group[content] = min(own, group.get(content, own))
-        spans = [(own, start, start + len(c)) for c, e in held.items() for low in (min(e)[0],) for own, start in e if own > low]
+                if content not in group or own < group[content][0]:
+                    group[content] = own, place
+        spans = [(own, start, start + len(c)) for c, e in held.items() if len(e) > 1 for low in (min(e)[0],) for own, start in e if own > low]
         for group in groups.values():
-            for content, first in (first_holders(group) if len(group) > 1 else {}).items():
-                for gone, a, b in _runs((first < group[content]).astype(np.int8)):
-                    if gone:
-                        spans += [(own, start + a, start + b + LENGTH - 1) for own, start in held[content] if own == group[content]]
+            for content, begin, end in repeated_runs(group) if len(group) > 1 else ():
+                spans += [(own, start + begin, start + end) for own, start in held[content] if own == group[content][0]]
         table = np.array(spans, np.int64).reshape(-1, 3)
         yield _by_id(table[:, 0], table[:, 1:])
 
     met = texts.join(anchors, "id").select("id", "text", "anchors").mapInArrow(cut, PACKED_ROW)
-    return met.repartition("bucket").mapInArrow(compare, FOUND_ROW).groupBy("id").agg(F.flatten(F.collect_list("found")).alias("spans"))
+    return met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, FOUND_ROW).groupBy("id").agg(F.flatten(F.collect_list("found")).alias("spans"))
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
