@@ -4,10 +4,10 @@ Two sets that overlap enough share a token among the first few of each, if both
 first.  A prefix that is longer by some tokens has to share as many more.  Each document picks the length at which
 its expected candidates cost least: documents full of common tokens ask for several matches, others for one.
 
-Candidates meet at a hub, the most typical document that holds one of their prefix tokens, and are compared exactly
-there in blocks of bounded size.  Where more than a block meets, all are compared with the hub first, and only texts
-that this doesn't link go on to meet the others.  Only links enough to connect a block leave it, so a large group of
-copies never turns into all of its pairs.
+Candidates meet at a hub, the most typical document that holds one of their prefix tokens, in blocks of bounded size.
+Their prefixes and sizes are compared first, and only texts that may link there follow for the exact comparison.  Where
+more than a block meets, all are compared with the hub first, and only texts that this doesn't link go on to meet the
+others.  Only links enough to connect a block leave it, so a large group of copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -157,15 +157,22 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def candidates(
+    sizes: np.ndarray, prefixes: list[np.ndarray], matches: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, int],
+) -> np.ndarray:
+    """Which pairs between ``left`` and ``right`` (row numbers) may link, by the sizes and prefixes of their sets."""
+    asked = np.minimum(matches[left][:, None], matches[right][None])
+    near = _overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) >= asked
+    small, large = np.minimum(sizes[left][:, None], sizes[right][None]), np.maximum(sizes[left][:, None], sizes[right][None])
+    return near & (least[1] * small >= least[0] * large) & (left[:, None] != right[None])
+
+
 def linked(
     sets: list[np.ndarray], prefixes: list[np.ndarray], matches: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, int],
 ) -> Iterator[tuple[int, int]]:
     """Links that connect what the pairs between ``left`` and ``right`` (row numbers) connect, and no other rows."""
     sizes = np.array([len(s) for s in sets])
-    asked = np.minimum(matches[left][:, None], matches[right][None])
-    near = _overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) >= asked
-    small, large = np.minimum(sizes[left][:, None], sizes[right][None]), np.maximum(sizes[left][:, None], sizes[right][None])
-    near &= (least[1] * small >= least[0] * large) & (left[:, None] != right[None])
+    near = candidates(sizes, prefixes, matches, left, right, least)
     left, right, near = left[near.any(1)], right[near.any(0)], near[near.any(1)][:, near.any(0)]
     if not near.size:
         return
@@ -198,20 +205,31 @@ def near_duplicates(
     prefixes = stored(_prefixes(sets.where("id is not null"), least), "prefixes")
     members = stored(_members(prefixes), "members")
 
+    def ends(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sides = table["side"].to_numpy()
+        return np.flatnonzero(sides != RIGHT), np.flatnonzero(sides != LEFT)
+
+    def prefix_arrays(table: pa.Table) -> list[np.ndarray]:
+        return [np.array(p, np.int64) for p in table["prefix"].to_pylist()]
+
+    def meet(table: pa.Table) -> pa.Table:
+        left, right = ends(table)
+        near = candidates(table["size"].to_numpy(), prefix_arrays(table), table["matches"].to_numpy(), left, right, least)
+        return table.take(np.union1d(left[near.any(1)], right[near.any(0)])).drop_columns("size")
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("side")  # a hub's own document comes first, so the others are linked to it
-        ids, sides = table["id"].to_numpy(), table["side"].to_numpy()
+        ids = table["id"].to_numpy()
         sets = [s for chunk in table["text"].chunks for s in shingle_sets(chunk, width)]
-        prefixes = [np.array(p, np.int64) for p in table["prefix"].to_pylist()]
-        ends = np.flatnonzero(sides != RIGHT), np.flatnonzero(sides != LEFT)
-        pairs = list(linked(sets, prefixes, table["matches"].to_numpy(), *ends, least))
+        pairs = list(linked(sets, prefix_arrays(table), table["matches"].to_numpy(), *ends(table), least))
         return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
     def links_at(places: DataFrame) -> DataFrame:
-        lists = places.groupBy("id").agg(F.collect_list(F.struct("hub", "one", "other", "side")).alias("places"))
-        own = stored(prefixes.select("id", "matches", "prefix").join(lists, "id"), "places")
-        met = texts.join(own, "id").select("id", "text", "matches", "prefix", F.explode("places").alias("at")).select("id", "text", "matches", "prefix", "at.*")
-        return stored(met.groupBy("hub", "one", "other").applyInArrow(compare, "a bigint, b bigint"), "links")
+        """Only texts with a candidate at their place are moved there; most meet none."""
+        placed = places.join(prefixes.select("id", "size", "matches", "prefix"), "id").select(*places.columns, "size", "matches", "prefix")
+        own = stored(placed.groupBy("hub", "one", "other").applyInArrow(meet, placed.drop("size").schema), "places")
+        needed = texts.join(stored(own.select("id").distinct(), "needed"), "id", "left_semi")
+        return stored(needed.join(own, "id").groupBy("hub", "one", "other").applyInArrow(compare, "a bigint, b bigint"), "links")
 
     links = links_at(_first_places(members))
     if not members.where("last > 0").isEmpty():

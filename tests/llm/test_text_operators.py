@@ -289,3 +289,20 @@ def test_near_duplicates_in_large_groups(spark, monkeypatch):
                     group[a] = group[b] = min(group[a], group[b])
     found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4), 3, (4, 5))
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
+
+
+def test_near_duplicates_move_only_texts_with_a_candidate(spark, monkeypatch):
+    """Beginnings of one text meet at its first words, but their sizes rule a link out for all but the last two."""
+    placed, store = [], ngram_join.stored
+
+    def watched(df, name):
+        table = store(df, name)
+        placed.extend(r.id for r in table.select("id").collect()) if name == "places" else None
+        return table
+
+    monkeypatch.setattr(ngram_join, "stored", watched)
+    words = [f"w{i}" for i in range(200)]
+    texts = [(i, " ".join(words[:n])) for i, n in enumerate((20, 30, 45, 70, 110, 170, 172))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"), 3, (4, 5))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [0, 1, 2, 3, 4, 5, 5]
+    assert set(placed) == {5, 6}
