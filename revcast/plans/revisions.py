@@ -19,7 +19,7 @@ from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.silver import (
     FLATTEN_DAILY_SQL, FLATTEN_HOURLY_SQL, HOURLY_KEYS, SILVER_HOURLY_REBUILD_SQL, flatten_daily_rows,
-    flatten_hourly_rows, newest_hourly,
+    flatten_hourly_rows, hour_keys, hours_by_day, newest_hourly,
 )
 from revcast.session import run_clock
 
@@ -37,13 +37,12 @@ def version_hours(flat_hourly: DataFrame) -> DataFrame:
     """
     per_fetch = latest_per_key(
         flat_hourly,
-        (*HOURLY_KEYS, "ingestion_timestamp"),
+        (*hour_keys(flat_hourly), "ingestion_timestamp"),
         [F.col("load_timestamp").desc(), F.col("source_file").desc(), F.col("hour_index").desc()],
     )
-    w = Window.partitionBy(*HOURLY_KEYS).orderBy("ingestion_timestamp")
+    w = Window.partitionBy(*hour_keys(flat_hourly)).orderBy("ingestion_timestamp")
     return per_fetch.select(
-        "location",
-        "observation_timestamp",
+        *hour_keys(flat_hourly),
         F.row_number().over(w).alias("version"),
         F.col("ingestion_timestamp").alias("valid_from"),
         F.lead("ingestion_timestamp", 1).over(w).alias("valid_to"),
@@ -61,7 +60,7 @@ def churn_by_fetch_day(flat_hourly: DataFrame) -> DataFrame:
     window over the same (location, hour) partitioning, so no extra shuffle.
     """
     versions = version_hours(flat_hourly)
-    w = Window.partitionBy(*HOURLY_KEYS).orderBy("version")
+    w = Window.partitionBy(*hour_keys(versions)).orderBy("version")
     both_valid = F.col("is_valid_temperature") & F.lag("is_valid_temperature", 1).over(w)
     revised = versions.withColumn("_prev", F.lag("temperature_fahrenheit", 1).over(w)).withColumn("_valid", both_valid)
     revised = revised.where(F.col("version") > 1)
@@ -86,7 +85,7 @@ def hourly_as_of(flat_hourly: DataFrame, as_of: _dt.datetime = AS_OF, carry: tup
     )
     kept = latest_per_key(
         candidates,
-        HOURLY_KEYS,
+        hour_keys(candidates),
         [F.col("_fetched").desc(), F.col("load_timestamp").desc(), F.col("source_file").desc(),
          F.col("hour_index").desc()],
     )
@@ -97,7 +96,7 @@ def revision_stats(flat_hourly: DataFrame) -> DataFrame:
     """Per location and hour: revision counts and how far the valid temperature moved."""
     valid = F.col("is_valid_temperature")
     temp = F.col("temperature_fahrenheit")
-    stats = flat_hourly.groupBy(*HOURLY_KEYS).agg(
+    stats = flat_hourly.groupBy(*hour_keys(flat_hourly)).agg(
         F.count_distinct("ingestion_timestamp").alias("revisions"),
         F.count(F.lit(1)).alias("rows"),
         F.min("ingestion_timestamp").alias("first_fetch"),
@@ -203,7 +202,7 @@ def summarize_upsert(source: DataFrame, store: DataFrame) -> DataFrame:
 
 def hourly_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of every forecast hour with their validity intervals."""
-    return version_hours(flatten_hourly_rows(inputs.bronze(spark, tables_dir)))
+    return version_hours(hours_by_day(inputs.bronze(spark, tables_dir))).drop("observation_date")
 
 
 def revision_churn(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast import schemas
 from revcast.functions import rules
-from revcast.functions.series import DAILY_TIME_FORMAT, HOURLY_TIME_FORMAT, parse_wall_clock, unnest_series
+from revcast.functions.series import DAILY_TIME_FORMAT, HOURLY_TIME_FORMAT, parse_wall_clock, text_date, unnest_series, zip_series
 from revcast.operators.merge import latest_per_key, upsert
 from revcast.operators.projection import stamp
 from revcast.plans import inputs
@@ -44,6 +44,10 @@ def flatten_hourly_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str
         ],
         position="hour_index",
     )
+    return _typed_hours(flat, strict, carry)
+
+
+def _typed_hours(flat: DataFrame, strict: bool, carry: tuple[str, ...]) -> DataFrame:
     typed = flat.select(
         "source_file",
         "location",
@@ -61,6 +65,39 @@ def flatten_hourly_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str
     return rules.flag_ranges(typed)
 
 
+def hours_by_day(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``flatten_hourly_rows`` with their ``observation_date``, all of one location and date in one partition.
+
+    Documents are cut into days and moved as such; their hours become rows afterwards.  That moves a document's own
+    columns once a day instead of once an hour.  Windows and groups by ``hour_keys`` then move nothing.
+    """
+    lifted = bronze.select(
+        "source_file", F.col("metadata.location").alias("location"), F.col("metadata.ingestion_timestamp").alias("ingestion_timestamp"),
+        "load_timestamp", *carry, *[F.col(f"raw_data.hourly.{name}").alias(f"_series_{name}") for name in schemas.HOURLY_FIELDS])
+    series = [f"_series_{name}" for name in schemas.HOURLY_FIELDS]
+    document = [c for c in lifted.columns if c not in series]
+    whole = lifted.dropna(subset=series).withColumn("_length", F.greatest(*[F.size(c) for c in series])).where("_length > 0")
+
+    def date_at(i: Column) -> Column:
+        return F.substring(F.get("_series_time", i), 1, 10)
+
+    starts = F.filter(F.sequence(F.lit(0), F.col("_length") - 1), lambda i: (i == 0) | ~date_at(i).eqNullSafe(date_at(i - 1)))
+    runs = whole.withColumn("_starts", starts).select("*", F.posexplode("_starts").alias("_run", "_first"))
+    length = F.coalesce(F.get("_starts", F.col("_run") + 1), F.col("_length")) - F.col("_first")
+    days = runs.select(*document, "_first", text_date(date_at(F.col("_first"))).alias("observation_date"),
+                       *[F.slice(c, F.col("_first") + 1, length).alias(c) for c in series])
+    # The number is given, as a day's hours take far more room as rows than the size that Spark would merge partitions by.
+    dealt = days.repartition(int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")), "location", "observation_date")
+    hours = dealt.select(*document, "observation_date", "_first", F.posexplode(zip_series("_series_", schemas.HOURLY_FIELDS)).alias("_place", "_hour"))
+    flat = hours.select(*document, "observation_date", (F.col("_first") + F.col("_place")).alias("hour_index"), "_hour.*")
+    return _typed_hours(flat, True, (*carry, "observation_date"))
+
+
+def hour_keys(hours: DataFrame) -> tuple[str, ...]:
+    """The columns that tell forecast hours apart, with the date that ``hours_by_day`` deals them out by."""
+    return (*HOURLY_KEYS, "observation_date") if "observation_date" in hours.columns else HOURLY_KEYS
+
+
 def flatten_daily_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per bronze document and daily array position; no quality flags."""
     flat = unnest_series(
@@ -107,7 +144,7 @@ def newest_hourly(flat_hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     Revisions rank by fetch time (ISO text), then load time, then file, so
     the result does not depend on file or row order.
     """
-    kept = latest_per_key(flat_hourly, HOURLY_KEYS, descending(HOURLY_NEWEST_FIRST))
+    kept = latest_per_key(flat_hourly, hour_keys(flat_hourly), descending(HOURLY_NEWEST_FIRST))
     return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_HOURLY_COLUMNS)
 
 
@@ -136,7 +173,7 @@ def flatten_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_hourly_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
     """Silver hourly rebuilt from all of bronze alone."""
-    return newest_hourly(flatten_hourly_rows(inputs.bronze(spark, tables_dir)), run_clock(at))
+    return newest_hourly(hours_by_day(inputs.bronze(spark, tables_dir)), run_clock(at))
 
 
 def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:

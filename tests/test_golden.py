@@ -12,7 +12,7 @@ from revcast.functions import rules
 from revcast.functions.series import HOURLY_TIME_FORMAT, parse_wall_clock
 from revcast.operators import summaries
 from revcast.operators.merge import insert_new, upsert
-from revcast.plans import refresh, silver
+from revcast.plans import refresh, revisions, silver
 
 UTC = dt.timezone.utc
 AT = dt.datetime(2025, 1, 3, tzinfo=UTC)
@@ -145,3 +145,37 @@ def test_repair_in_place_overwrites_the_table_it_reads(spark, scratch):
     spark.createDataFrame([row, row, ("x",) + row[1:]], schemas.SILVER_HOURLY).write.parquet(path)
     assert quality.repair_table_in_place(spark, path).count() == 2
     assert read_table(spark, path).count() == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+
+
+def _odd_documents(spark):
+    """Made-up documents: hours that start late in a day, return to an earlier date, have no time, or are cut short."""
+    def document(path, times, temperatures):
+        rest = [1] * len(times)
+        hourly = {"time": times, "temperature_2m": temperatures, "relative_humidity_2m": rest, "precipitation_probability": rest,
+                  "precipitation": [0.5] * len(times), "weather_code": rest}
+        return {"source_file": path, "load_timestamp": AT, "bronze_version": "1.0",
+                "metadata": {"location": "A", "ingestion_timestamp": f"2025-01-0{path[-1]}T00:00:00"}, "raw_data": {"hourly": hourly}}
+
+    times = ["2025-01-01T23:00", "2025-01-02T00:00", "2025-01-02T01:00", None, "2025-01-01T22:00"]
+    rows = [document("/1", times, [1.0] * 5), document("/2", times[:2], [1.0, 2.0, 3.0, 4.0]), document("/3", [], []), document("/4", times, None)]
+    return spark.createDataFrame(rows, schemas.BRONZE)
+
+
+def test_hours_by_day_are_the_flattened_hours(spark):
+    documents = _odd_documents(spark)
+    flat = silver.flatten_hourly_rows(documents)
+    by_day = silver.hours_by_day(documents)
+    assert sorted(map(str, by_day.select(flat.columns).collect())) == sorted(map(str, flat.collect()))
+    assert by_day.where("not observation_date <=> to_date(observation_timestamp)").isEmpty()
+
+
+def test_documents_are_moved_before_they_become_hours(spark, tmp_path):
+    """Operators are printed last one first: the only exchange comes after the explode in print."""
+    _odd_documents(spark).write.parquet(str(tmp_path / "raw_forecasts.parquet"))
+    for job in (revisions.hourly_versions,):
+        plan = _plan(job(spark, str(tmp_path)))
+        assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
