@@ -217,7 +217,7 @@ def forecast_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = A
 
 def hourly_revision_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revision counts and temperature movement per forecast hour."""
-    return revision_stats(flatten_hourly_rows(inputs.bronze(spark, tables_dir)))
+    return revision_stats(hours_by_day(inputs.bronze(spark, tables_dir)))
 
 
 def lead_time_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:

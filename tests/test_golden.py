@@ -176,6 +176,6 @@ def test_hours_by_day_are_the_flattened_hours(spark):
 def test_documents_are_moved_before_they_become_hours(spark, tmp_path):
     """Operators are printed last one first: the only exchange comes after the explode in print."""
     _odd_documents(spark).write.parquet(str(tmp_path / "raw_forecasts.parquet"))
-    for job in (revisions.hourly_versions,):
+    for job in (revisions.hourly_versions, revisions.hourly_revision_stats):
         plan = _plan(job(spark, str(tmp_path)))
         assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
