@@ -19,7 +19,7 @@ from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.operations import with_utc_instant
 from revcast.plans.revisions import AS_OF, hourly_as_of
-from revcast.plans.silver import FLATTEN_HOURLY_SQL, HOURLY_KEYS, flatten_hourly_rows
+from revcast.plans.silver import FLATTEN_HOURLY_SQL, hour_keys, hours_by_day
 
 
 def lead_day() -> Column:
@@ -29,7 +29,7 @@ def lead_day() -> Column:
 
 def hours_with_instants(bronze: DataFrame) -> DataFrame:
     """Hourly rows of named locations with ``hour_at`` and ``fetched_at`` in microseconds since 1970, null if unreadable."""
-    flat = flatten_hourly_rows(bronze.withColumn("timezone", F.col("raw_data.timezone")), carry=("timezone",))
+    flat = hours_by_day(bronze.withColumn("timezone", F.col("raw_data.timezone")), carry=("timezone",))
     return with_utc_instant(flat.where(F.col("location").isNotNull())).withColumns({
         "hour_at": F.unix_micros("observation_utc"),
         "fetched_at": epoch_micros_of_wall_clock(F.col("ingestion_timestamp").try_cast("timestamp_ntz")),
@@ -42,8 +42,8 @@ def with_last_revision(hours: DataFrame, value: str) -> DataFrame:
     Copies of a document count once.  The last revision itself is not returned.
     """
     copies_last = [F.col(c).desc() for c in ("load_timestamp", "source_file", "hour_index")]
-    issued = latest_per_key(hours.where("fetched_at < hour_at"), (*HOURLY_KEYS, "fetched_at"), copies_last)
-    last = F.max(F.struct("fetched_at", value)).over(Window.partitionBy(*HOURLY_KEYS))
+    issued = latest_per_key(hours.where("fetched_at < hour_at"), (*hour_keys(hours), "fetched_at"), copies_last)
+    last = F.max(F.struct("fetched_at", value)).over(Window.partitionBy(*hour_keys(hours)))
     return issued.withColumn("_last", last).where(F.col("fetched_at") < F.col("_last.fetched_at")).withColumn(
         "last", F.col(f"_last.{value}")).drop("_last")
 
