@@ -207,7 +207,7 @@ def hourly_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each day's documents revised the forecasts already held, per location."""
-    return churn_by_fetch_day(flatten_hourly_rows(inputs.bronze(spark, tables_dir)))
+    return churn_by_fetch_day(hours_by_day(inputs.bronze(spark, tables_dir)))
 
 
 def forecast_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
