@@ -179,3 +179,7 @@ def test_documents_are_moved_before_they_become_hours(spark, tmp_path):
     for job in (revisions.hourly_versions, revisions.hourly_revision_stats):
         plan = _plan(job(spark, str(tmp_path)))
         assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
+
+
+def test_replay_reads_flattened_rows_once(spark):
+    assert "Generate " not in _plan(refresh.replay_sizes(_odd_documents(spark)))
