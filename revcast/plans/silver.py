@@ -22,6 +22,8 @@ from revcast.sources.tables import write_table
 
 HOURLY_KEYS = ("location", "observation_timestamp")
 DAILY_KEYS = ("location", "forecast_date")
+#: Documents for each partition of hours: their hours, a few hundred bytes each, are sorted in a task's memory.
+DOCUMENTS_A_PARTITION = 1 << 12
 
 
 def flatten_hourly_rows(bronze: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -69,7 +71,8 @@ def hours_by_day(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The rows of ``flatten_hourly_rows`` with their ``observation_date``, all of one location and date in one partition.
 
     Documents are cut into days and moved as such; their hours become rows afterwards.  That moves a document's own
-    columns once a day instead of once an hour.  Windows and groups by ``hour_keys`` then move nothing.
+    columns once a day instead of once an hour.  Windows and groups by ``hour_keys`` then move nothing.  The number of
+    partitions grows with the documents, so that hours are sorted in memory however many there are.
     """
     lifted = bronze.select(
         "source_file", F.col("metadata.location").alias("location"), F.col("metadata.ingestion_timestamp").alias("ingestion_timestamp"),
@@ -87,7 +90,8 @@ def hours_by_day(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     days = runs.select(*document, "_first", text_date(date_at(F.col("_first"))).alias("observation_date"),
                        *[F.slice(c, F.col("_first") + 1, length).alias(c) for c in series])
     # The number is given, as a day's hours take far more room as rows than the size that Spark would merge partitions by.
-    dealt = days.repartition(int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")), "location", "observation_date")
+    parts = max(int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-bronze.count() // DOCUMENTS_A_PARTITION))
+    dealt = days.repartition(parts, "location", "observation_date")
     hours = dealt.select(*document, "observation_date", "_first", F.posexplode(zip_series("_series_", schemas.HOURLY_FIELDS)).alias("_place", "_hour"))
     flat = hours.select(*document, "observation_date", (F.col("_first") + F.col("_place")).alias("hour_index"), "_hour.*")
     return _typed_hours(flat, True, (*carry, "observation_date"))

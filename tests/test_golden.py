@@ -181,5 +181,12 @@ def test_documents_are_moved_before_they_become_hours(spark, tmp_path):
         assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
 
 
+def test_more_documents_are_dealt_to_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(silver, "DOCUMENTS_A_PARTITION", 1)
+    documents = _odd_documents(spark)
+    many = documents.union(documents).union(documents)
+    assert silver.hours_by_day(many).rdd.getNumPartitions() == many.count() == 12
+
+
 def test_replay_reads_flattened_rows_once(spark):
     assert "Generate " not in _plan(refresh.replay_sizes(_odd_documents(spark)))
