@@ -148,7 +148,7 @@ def newest_hourly(flat_hourly: DataFrame, at: _dt.datetime) -> DataFrame:
     Revisions rank by fetch time (ISO text), then load time, then file, so
     the result does not depend on file or row order.
     """
-    kept = latest_per_key(flat_hourly, HOURLY_KEYS, descending(HOURLY_NEWEST_FIRST))
+    kept = latest_per_key(flat_hourly, hour_keys(flat_hourly), descending(HOURLY_NEWEST_FIRST))
     return stamp(kept, "silver_processing_timestamp", at).select(*schemas.SILVER_HOURLY_COLUMNS)
 
 
@@ -177,7 +177,7 @@ def flatten_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_hourly_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
     """Silver hourly rebuilt from all of bronze alone."""
-    return newest_hourly(flatten_hourly_rows(inputs.bronze(spark, tables_dir)), run_clock(at))
+    return newest_hourly(hours_by_day(inputs.bronze(spark, tables_dir)), run_clock(at))
 
 
 def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
@@ -187,7 +187,9 @@ def silver_daily_rebuild(spark: SparkSession, tables_dir: str, at: _dt.datetime
 
 def store_newest_hourly(bronze: DataFrame, out_dir: str, at: _dt.datetime) -> DataFrame:
     """Write the newest bronze hourly revisions, which an upsert reads twice."""
-    return write_table(newest_hourly(flatten_hourly_rows(bronze), at), f"{out_dir}/_newest_hourly", HOURLY_KEYS)
+    buckets = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    newest = newest_hourly(hours_by_day(bronze), at).repartition(buckets, *HOURLY_KEYS)
+    return write_table(newest, f"{out_dir}/_newest_hourly", HOURLY_KEYS)
 
 
 def store_upsert(stored: DataFrame, newest: DataFrame, keys: tuple[str, str], path: str) -> DataFrame:

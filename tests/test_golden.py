@@ -188,5 +188,15 @@ def test_more_documents_are_dealt_to_more_partitions(spark, monkeypatch):
     assert silver.hours_by_day(many).rdd.getNumPartitions() == many.count() == 12
 
 
+def test_newest_revisions_are_moved_as_days(spark, tmp_path):
+    documents = _odd_documents(spark)
+    documents.write.parquet(str(tmp_path / "raw_forecasts.parquet"))
+    newest = silver.silver_hourly_rebuild(spark, str(tmp_path), AT)
+    plan = _plan(newest)
+    assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
+    by_hour = silver.newest_hourly(silver.flatten_hourly_rows(documents), AT)
+    assert sorted(map(str, newest.collect())) == sorted(map(str, by_hour.collect()))
+
+
 def test_replay_reads_flattened_rows_once(spark):
     assert "Generate " not in _plan(refresh.replay_sizes(_odd_documents(spark)))
