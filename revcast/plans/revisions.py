@@ -19,9 +19,9 @@ from revcast.operators.merge import latest_per_key
 from revcast.plans import inputs
 from revcast.plans.silver import (
     FLATTEN_DAILY_SQL, FLATTEN_HOURLY_SQL, HOURLY_KEYS, SILVER_HOURLY_REBUILD_SQL, flatten_daily_rows,
-    flatten_hourly_rows, hour_keys, hours_by_day, newest_hourly,
+    flatten_hourly_rows, hour_keys, hours_by_day, store_newest_hourly,
 )
-from revcast.session import run_clock
+from revcast.session import run_clock, run_dir
 
 AS_OF = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 MEASURES = ["temperature_fahrenheit", "humidity_percent", "precipitation_inches",
@@ -231,8 +231,11 @@ def daily_max_revision_by_lead(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
-    """What the silver hourly upsert would do, per location."""
-    source = newest_hourly(flatten_hourly_rows(inputs.bronze(spark, tables_dir)), run_clock(at))
+    """What the silver hourly upsert would do, per location.
+
+    The newest revisions are compared twice, so they are stored first, as the upsert itself does.
+    """
+    source = store_newest_hourly(inputs.bronze(spark, tables_dir), run_dir(spark, "upsert_change_summary"), run_clock(at))
     return summarize_upsert(source, inputs.hourly_store(spark, tables_dir))
 
 

@@ -198,5 +198,12 @@ def test_newest_revisions_are_moved_as_days(spark, tmp_path):
     assert sorted(map(str, newest.collect())) == sorted(map(str, by_hour.collect()))
 
 
+def test_upsert_summary_reads_stored_revisions(spark, tmp_path):
+    _odd_documents(spark).write.parquet(str(tmp_path / "raw_forecasts.parquet"))
+    summary = revisions.upsert_change_summary(spark, str(tmp_path))
+    assert "Generate " not in _plan(summary)
+    assert [tuple(r) for r in summary.collect()] == [("A", 5, 0, 0, 0)]
+
+
 def test_replay_reads_flattened_rows_once(spark):
     assert "Generate " not in _plan(refresh.replay_sizes(_odd_documents(spark)))
