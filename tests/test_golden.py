@@ -191,7 +191,8 @@ def test_more_documents_are_dealt_to_more_partitions(spark, monkeypatch):
 def test_newest_revisions_are_moved_as_days(spark, tmp_path):
     documents = _odd_documents(spark)
     documents.write.parquet(str(tmp_path / "raw_forecasts.parquet"))
-    newest = silver.silver_hourly_rebuild(spark, str(tmp_path), AT)
+    stored = spark.read.parquet(str(tmp_path / "raw_forecasts.parquet"))
+    newest = silver.newest_hourly(silver.hours_by_day(stored), AT)
     plan = _plan(newest)
     assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
     by_hour = silver.newest_hourly(silver.flatten_hourly_rows(documents), AT)
