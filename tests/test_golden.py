@@ -199,6 +199,23 @@ def test_newest_revisions_are_moved_as_days(spark, tmp_path):
     assert sorted(map(str, newest.collect())) == sorted(map(str, by_hour.collect()))
 
 
+def test_days_that_a_newer_document_revises_are_left_out(spark):
+    documents = _odd_documents(spark)
+    again = documents.withColumn("source_file", F.concat("source_file", F.lit("9")))
+    both = documents.union(again)
+    kept = silver.hours_by_day(both, newest=True)
+    assert kept.where("length(source_file) = 2").isEmpty() and kept.count() < silver.hours_by_day(again).count()
+    newest = silver.newest_hourly(kept, AT)
+    assert sorted(map(str, newest.collect())) == sorted(map(str, silver.newest_hourly(silver.flatten_hourly_rows(both), AT).collect()))
+
+
+def test_series_that_are_not_used_are_not_moved(spark, tmp_path):
+    _odd_documents(spark).write.parquet(str(tmp_path / "raw"))
+    hours = silver.hours_by_day(spark.read.parquet(str(tmp_path / "raw")))
+    assert "slice(_series_weather_code" in _plan(hours)
+    assert "slice(_series_weather_code" not in _plan(hours.select("location", "observation_timestamp", "temperature_fahrenheit"))
+
+
 def test_upsert_summary_reads_stored_revisions(spark, tmp_path):
     _odd_documents(spark).write.parquet(str(tmp_path / "raw_forecasts.parquet"))
     summary = revisions.upsert_change_summary(spark, str(tmp_path))
