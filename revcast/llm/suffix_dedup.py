@@ -159,7 +159,16 @@ def _by_id(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row per id with its list of values; ``values`` may have several columns."""
     order = np.argsort(ids, kind="stable")
     ids, values = ids[order], values[order]
-    return _rows({"id": pa.int64(), "found": pa.list_(pa.int64())}, [(i, values[a:b].ravel()) for i, a, b in _runs(ids)])
+    begins = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)])
+    ends = np.append(begins, len(ids)) * (values.shape[1] if values.ndim > 1 else 1)
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.ravel(), pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(ids[begins], pa.int64()), lists], names=["id", "found"])
+
+
+def _pairs(ids: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
+    """One row per id and anchor, in order of ids, which a shuffle then packs well."""
+    order = np.argsort(ids, kind="stable")
+    return pa.RecordBatch.from_arrays([pa.array(ids[order], pa.int64()), pa.array(anchors[order], pa.int64())], names=["id", "anchor"])
 
 
 PACKED = {"bucket": pa.int64(), "done": pa.bool_(), "ids": pa.binary(), "values": pa.binary(), "contents": pa.binary()}
@@ -178,11 +187,12 @@ def _pack(bucket: np.ndarray, done: bool, ids: np.ndarray, values: np.ndarray, c
     return _rows(PACKED, [(k, done, ids[a:b].tobytes(), values[a:b].tobytes(), join(a, b)) for k, a, b in _runs(bucket)])
 
 
-def shared_anchors(texts: DataFrame, bits: int) -> DataFrame:
-    """The anchors of each text that another text has too: ``id, found``.
+def anchor_pairs(texts: DataFrame, bits: int) -> DataFrame:
+    """The anchors of each text that another text has too: ``id, anchor``.
 
     An anchor that several texts of a batch have is settled there; one of them goes on to meet other batches, so a
-    passage in a third of all texts stays a small group.
+    passage in a third of all texts stays a small group.  Anchors go back to their texts one a row: lists would be cut
+    into more pieces the more tasks there are.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +218,7 @@ def shared_anchors(texts: DataFrame, bits: int) -> DataFrame:
         for row in (r for b in batches for r in b.to_pylist()):
             own = np.frombuffer(row["ids"], np.int64)
             if row["done"]:
-                yield _by_id(own, np.frombuffer(row["values"], np.int64))
+                yield _pairs(own, np.frombuffer(row["values"], np.int64))
             else:
                 ids.append(own)
                 keys.append(np.frombuffer(row["values"], np.uint32).astype(np.int64) | (row["bucket"] << 32))
@@ -216,10 +226,19 @@ def shared_anchors(texts: DataFrame, bits: int) -> DataFrame:
         order = np.lexsort((own, key))
         own, key = own[order], key[order]
         same = (key[1:] == key[:-1]) & (own[1:] != own[:-1])
-        yield _by_id(*(x[np.append(same, False) | np.append(False, same)] if len(x) else x for x in (own, key)))
+        yield _pairs(*(x[np.append(same, False) | np.append(False, same)] if len(x) else x for x in (own, key)))
+
+    return texts.mapInArrow(gather, PACKED_ROW).repartition("bucket").mapInArrow(meet, "id bigint, anchor bigint")
+
+
+def shared_anchors(texts: DataFrame, bits: int) -> DataFrame:
+    """The ``anchor_pairs`` as one list a text: ``id, anchors``."""
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [[c.to_numpy() for c in b.columns] for b in batches]
+        if pairs:
+            yield _by_id(*(np.concatenate(c) for c in zip(*pairs)))
 
-    met = texts.mapInArrow(gather, PACKED_ROW).repartition("bucket").mapInArrow(meet, FOUND_ROW)
-    return met.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("anchors"))
+    return anchor_pairs(texts, bits).repartition("id").mapInArrow(lists, FOUND_ROW).withColumnRenamed("found", "anchors")
 
 
 def repeated_spans(texts: DataFrame, anchors: DataFrame, bits: int) -> DataFrame:

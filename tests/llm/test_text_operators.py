@@ -108,6 +108,21 @@ def test_repeated_strings(documents, rows):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in suffix_dedup.remove_repeats(documents).collect()} == want
 
 
+def test_anchors_take_as_many_rows_in_any_number_of_tasks(spark):
+    # Made-up texts: a long shared passage with a number before it, and one text of its own.
+    passage = " ".join(str(n * n) for n in range(200))
+    texts = spark.createDataFrame([(i, f"{i} {passage}") for i in range(6)] + [(6, "x" * 60)], "id bigint, text string").repartition(6)
+    before, counts = spark.conf.get("spark.sql.shuffle.partitions"), set()
+    try:
+        for tasks in (1, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            counts.add(suffix_dedup.anchor_pairs(texts, 8).count())
+            assert sorted(r.id for r in suffix_dedup.shared_anchors(texts, 8).collect()) == list(range(6))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(counts) == 1
+
+
 def test_mix_meets_targets(documents, rows):
     got = mixing.mix(documents).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows) and all(r.taken <= 3 * r["size"] for r in got)
